@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from ledgerlake.functions.columns import col_or_name
 
@@ -20,7 +21,7 @@ def _nfkd_ascii(text: str) -> str:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkd_ascii(s: pd.Series) -> pd.Series:
     """Compatibility decomposition (NFKD), then every non-ASCII character deleted."""
     return s.map(_nfkd_ascii, na_action="ignore")

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import statements
-from ledgerlake.sources.tables import read_table
+from ledgerlake.plans import features, registry, statements
+from ledgerlake.sources.tables import FILING_TABLES, read_table
 
 
 def _income(spark: SparkSession, root: str) -> DataFrame:
@@ -45,3 +45,47 @@ def statement_panel(spark: SparkSession, root: str) -> DataFrame:
     return statements.statement_panel(
         _income(spark, root), balance_assets(spark, root), balance_liabilities(spark, root)
     )
+
+
+def _registry(spark: SparkSession, root: str) -> DataFrame:
+    return registry.clean_registry(read_table(spark, root, "company_registry"))
+
+
+def clean_registry(spark: SparkSession, root: str) -> DataFrame:
+    return _registry(spark, root)
+
+
+def control_flags(spark: SparkSession, root: str) -> DataFrame:
+    return registry.control_flags(_registry(spark, root))
+
+
+def clean_code_table(spark: SparkSession, root: str) -> DataFrame:
+    return registry.clean_code_table(read_table(spark, root, "account_codes"))
+
+
+def strip_non_ascii(spark: SparkSession, root: str) -> DataFrame:
+    return registry.strip_company_names(read_table(spark, root, "itr_dre"))
+
+
+def slugify_account_names(spark: SparkSession, root: str) -> DataFrame:
+    return registry.slugify_account_names(*[read_table(spark, root, t) for t in FILING_TABLES])
+
+
+def profit_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.profit_features(_income(spark, root), _registry(spark, root))
+
+
+def profit_features_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return features.profit_features_forecast(_income(spark, root), _registry(spark, root))
+
+
+def sector_totals_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return features.sector_totals_by_period(_income(spark, root), _registry(spark, root))
+
+
+def sector_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
+    return features.sector_quarter_growth(sector_totals_by_period(spark, root))
+
+
+def company_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    return features.company_growth_rates(_income(spark, root))
