@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import features, registry, statements
+from ledgerlake.plans import features, registry, reports, statements
 from ledgerlake.sources.tables import FILING_TABLES, read_table
 
 
@@ -89,3 +89,46 @@ def sector_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def company_growth_rates(spark: SparkSession, root: str) -> DataFrame:
     return features.company_growth_rates(_income(spark, root))
+
+
+def metric_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.metric_extremes(_income(spark, root))
+
+
+def metric_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.metric_summary(_income(spark, root))
+
+
+def box_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return reports.box_statistics(_income(spark, root))
+
+
+def metric_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.metric_histogram(_income(spark, root))
+
+
+def company_series(spark: SparkSession, root: str) -> DataFrame:
+    """The series of company code 950001."""
+    return reports.company_series(_income(spark, root), "950001")
+
+
+def first_periods(spark: SparkSession, root: str) -> DataFrame:
+    return reports.first_periods(_income(spark, root))
+
+
+def search_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose name contains 'participações' in any case."""
+    return reports.search_companies(_income(spark, root), "participações")
+
+
+def period_segments(spark: SparkSession, root: str) -> DataFrame:
+    return reports.period_segments(_income(spark, root))
+
+
+def peer_metric_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every company as a peer, amounts in thousands."""
+    return reports.peer_metric_pairs(_income(spark, root))
+
+
+def windowed_measures(spark: SparkSession, root: str) -> DataFrame:
+    return reports.windowed_measures(_income(spark, root))
