@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import features, registry, reports, statements
+from ledgerlake.plans import features, quality, registry, reports, statements
+from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FILING_TABLES, read_table
 
 
@@ -132,3 +133,66 @@ def peer_metric_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def windowed_measures(spark: SparkSession, root: str) -> DataFrame:
     return reports.windowed_measures(_income(spark, root))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_counts(read_table(spark, root, "itr_dre"))
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_row_report(read_table(spark, root, "itr_dre"))
+
+
+def validate_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the clean and quarantine tables of the income lines and returns the quarantine."""
+    _, quarantine = quality.split_valid(read_table(spark, root, "itr_dre"), lake.run_dir(spark, "validated_itr_dre"))
+    raw_columns = read_table(spark, root, "itr_dre").columns
+    return spark.read.parquet(quarantine).select(*raw_columns, "reasons")
+
+
+def account_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.account_coverage(read_table(spark, root, "itr_dre"))
+
+
+def period_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.period_length_profile({t: read_table(spark, root, t) for t in FILING_TABLES})
+
+
+def approx_filers_per_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_filers_per_quarter(read_table(spark, root, "itr_dre"))
+
+
+def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return lake.read_latest_snapshot(read_table(spark, root, "itr_dre"))
+
+
+def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.restatement_audit(read_table(spark, root, "itr_dre"))
+
+
+def late_filings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_filings(read_table(spark, root, "itr_dre"))
+
+
+def company_renames(spark: SparkSession, root: str) -> DataFrame:
+    return quality.company_renames(_income(spark, root))
+
+
+def filing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.filing_gaps(_income(spark, root))
+
+
+def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.registry_coverage(_income(spark, root), read_table(spark, root, "company_registry"))
+
+
+def company_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.company_profile(_income(spark, root), _registry(spark, root))
+
+
+def sector_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sector_revenue_quartiles(_income(spark, root), _registry(spark, root))
+
+
+def sector_revenue_quartiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sector_revenue_quartiles_approx(_income(spark, root), _registry(spark, root))
