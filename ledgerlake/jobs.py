@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import features, quality, registry, reports, statements
+from ledgerlake.plans import features, model, quality, registry, reports, statements
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FILING_TABLES, read_table
 
@@ -196,3 +196,58 @@ def sector_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_revenue_quartiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return quality.sector_revenue_quartiles_approx(_income(spark, root), _registry(spark, root))
+
+
+def _stored_features(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """The feature table written once under ``run`` and read back: model fitting passes over
+    it many times, so its long plan is cut instead of recomputed."""
+    path = f"{run}/features"
+    profit_features(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def split_rows(spark: SparkSession, root: str) -> DataFrame:
+    return model.split_rows(profit_features(spark, root))
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    return model.assemble_features(profit_features(spark, root))
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the previous-row predictor of gross profit per split."""
+    return model.lag_predictor_metrics(profit_features(spark, root))
+
+
+def _assembled(spark: SparkSession, root: str, run: str) -> DataFrame:
+    return model.with_split(model.assemble_features(_stored_features(spark, root, run)))
+
+
+def train_profit_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits and saves the forest under a fresh run folder; returns its metrics per split."""
+    run = lake.run_dir(spark, "profit_model")
+    _, metrics = model.train_profit_model(_assembled(spark, root, run), f"{run}/model")
+    return metrics
+
+
+def tune_profit_forest(spark: SparkSession, root: str) -> DataFrame:
+    run = lake.run_dir(spark, "profit_tuning")
+    train = _assembled(spark, root, run).filter("split = 'train'")
+    return model.tune_profit_forest(train)
+
+
+def profit_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Trains and saves the forest, reloads it, scores every row and writes the scores."""
+    run = lake.run_dir(spark, "profit_scores")
+    assembled = _assembled(spark, root, run)
+    model.train_profit_model(assembled, f"{run}/model")
+    model.score_rows(f"{run}/model", assembled).write.parquet(f"{run}/scores")
+    return spark.read.parquet(f"{run}/scores")
+
+
+def export_features_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the feature table as CSV outside the lake layers and reads it back."""
+    feats = profit_features(spark, root)
+    path = f"{lake.run_dir(spark, 'features_export')}/profit_features_csv"
+    lake.export_csv(feats, path)
+    return lake.read_export(spark, path, feats.schema)
