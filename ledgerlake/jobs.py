@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import features, model, quality, registry, reports, statements
+from ledgerlake.plans import features, ingest, model, quality, registry, reports, statements
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FILING_TABLES, read_table
 
@@ -251,3 +251,33 @@ def export_features_csv(spark: SparkSession, root: str) -> DataFrame:
     path = f"{lake.run_dir(spark, 'features_export')}/profit_features_csv"
     lake.export_csv(feats, path)
     return lake.read_export(spark, path, feats.schema)
+
+
+LANDED_STATEMENTS = ("itr_dre", "itr_bpa", "itr_bpp")
+
+
+def _land_tables(spark: SparkSession, root: str, lake_root: str) -> None:
+    for statement in LANDED_STATEMENTS:
+        lake.land_raw(read_table(spark, root, statement), lake_root, statement)
+
+
+def land_raw_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the three quarterly statements in a fresh raw layer and summarises it."""
+    lake_root = lake.run_dir(spark, "lake")
+    _land_tables(spark, root, lake_root)
+    parts = [lake.snapshot_summary(spark, lake_root, s) for s in LANDED_STATEMENTS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def preprocess_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the quarterly statements in a fresh lake and builds each wide table for all years."""
+    lake_root = lake.run_dir(spark, "lake")
+    _land_tables(spark, root, lake_root)
+    parts = [ingest.preprocess_statement(spark, lake_root, s) for s in LANDED_STATEMENTS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def refresh_statement_years(spark: SparkSession, root: str) -> DataFrame:
+    """Applies the income deliveries in extraction order to a stored wide table."""
+    table = f"{lake.run_dir(spark, 'refresh')}/itr_dre"
+    return ingest.refresh_statement_years(spark, read_table(spark, root, "itr_dre"), table)

@@ -46,7 +46,9 @@ def keep_latest_version(lines: DataFrame, raw: DataFrame) -> DataFrame:
     return lines.join(latest_versions(raw), ["CNPJ_CIA", "DT_REFER", "VERSAO"], "left_semi")
 
 
-def build_statement(raw: DataFrame, spec: StatementSpec, resolve: str = "max") -> DataFrame:
+def build_statement(
+    raw: DataFrame, spec: StatementSpec, resolve: str = "max", extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Wide table of one statement from its raw filing lines.
 
     Keeps current-period lines (``ORDEM_EXERC`` exactly ``ÚLTIMO``) of the chart's accounts, and
@@ -54,8 +56,10 @@ def build_statement(raw: DataFrame, spec: StatementSpec, resolve: str = "max") -
     units; each cell is the largest amount of its code in the row's group, 0 when there is none.
 
     ``resolve="max"`` takes the largest amount over all filing versions; ``"latest_version"``
-    first keeps only lines of each filing's highest version.
+    first keeps only lines of each filing's highest version. ``extra_keys`` are raw columns
+    added to the row key and kept as the last columns (for example the file year).
     """
+    extra = list(extra_keys)
     codes = [code for code, _ in spec.chart]
     lines = raw.filter((F.col("ORDEM_EXERC") == F.lit(CURRENT_PERIOD)) & F.col("CD_CONTA").isin(codes))
     if resolve == "latest_version":
@@ -75,6 +79,7 @@ def build_statement(raw: DataFrame, spec: StatementSpec, resolve: str = "max") -
         ),
         F.col("CD_CONTA").alias("cd_conta"),
         scale_amount("VL_CONTA", "ESCALA_MOEDA").alias("vl_conta"),
+        *extra,
     )
 
     if spec.period is not None:
@@ -86,7 +91,7 @@ def build_statement(raw: DataFrame, spec: StatementSpec, resolve: str = "max") -
             lines = lines.filter(months == F.lit(n))
 
     if spec.period_keys:
-        wide = pivot_accounts(lines, COMPANY_KEYS + PERIOD_KEYS, spec.chart)
+        wide = pivot_accounts(lines, COMPANY_KEYS + PERIOD_KEYS + extra, spec.chart)
         dt_data = quarter_index_date("dt_refer") if spec.dt_data == "quarter_index" else month_start_date("dt_refer")
         return wide.select(
             *COMPANY_KEYS,
@@ -97,16 +102,18 @@ def build_statement(raw: DataFrame, spec: StatementSpec, resolve: str = "max") -
             F.year("dt_refer").alias("dt_year"),
             F.quarter("dt_refer").alias("dt_quarter"),
             *[money(a).alias(a) for a in spec.amounts],
+            *extra,
         )
 
     lines = lines.withColumn("dt_data", month_start_date("dt_refer"))
-    wide = pivot_accounts(lines, COMPANY_KEYS + ["dt_data"], spec.chart)
+    wide = pivot_accounts(lines, COMPANY_KEYS + ["dt_data"] + extra, spec.chart)
     return wide.select(
         *COMPANY_KEYS,
         "dt_data",
         F.year("dt_data").alias("dt_year"),
         F.quarter("dt_data").alias("dt_quarter"),
         *[money(a).alias(a) for a in spec.amounts],
+        *extra,
     )
 
 

@@ -15,6 +15,7 @@ import logging
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,25 +130,30 @@ def list_datasets(spark: SparkSession, layer_path: str) -> list[str]:
     return sorted(names)
 
 
-def publish_layer(spark: SparkSession, layer_path: str, dest: str, partition_by: str = "file_year") -> DataFrame:
+def publish_layer(
+    spark: SparkSession, layer_path: str, dest: str, partition_by: Sequence[str] = ("file_year",)
+) -> DataFrame:
     """Copy every dataset of a layer to ``dest`` keeping names and partitions, and return one
-    row per dataset and partition with the rows now at the destination.
+    row per dataset and value of the first partition column with the rows now at the
+    destination.
 
     Each dataset is rewritten with dynamic partition overwrite: a rerun replaces partitions
     instead of adding part files, and stale files inside a replaced partition go with it.
     """
+    partition_by = list(partition_by)
+    first = partition_by[0]
     summaries = []
     for name in list_datasets(spark, layer_path):
         src = spark.read.parquet(f"{layer_path.rstrip('/')}/{name}")
-        write_partitions(src, f"{dest.rstrip('/')}/{name}", [partition_by])
+        write_partitions(src, f"{dest.rstrip('/')}/{name}", partition_by)
         copied = spark.read.parquet(f"{dest.rstrip('/')}/{name}")
         summaries.append(
-            copied.groupBy(partition_by)
+            copied.groupBy(first)
             .agg(F.count("*").alias("rows"))
-            .select(F.lit(name).alias("dataset"), F.col(partition_by).cast("int").alias(partition_by), "rows")
+            .select(F.lit(name).alias("dataset"), F.col(first).cast("int").alias(first), "rows")
         )
     if not summaries:
-        return spark.createDataFrame([], f"dataset string, {partition_by} int, rows bigint")
+        return spark.createDataFrame([], f"dataset string, {first} int, rows bigint")
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
