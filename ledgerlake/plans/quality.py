@@ -137,17 +137,22 @@ def version_pairs(lines: DataFrame) -> DataFrame:
     ).filter(F.col("prev_version").isNotNull())
 
 
-def version_diff(rows: DataFrame) -> DataFrame:
-    """Lines changed, added and removed by every filing version against the previous one.
-
-    A line is identified by order flag, period start and end and account code (nulls equal).
-    Its value is the set of (amount, scale) pairs it carries in that version. The lines of a
-    version and of its predecessor are stacked and grouped by line, so the comparison is one
-    aggregate instead of a null-safe full outer join.
-    """
-    lines = rows.groupBy("CNPJ_CIA", "DT_REFER", "VERSAO", *LINE_ID).agg(
+def line_values(rows: DataFrame) -> DataFrame:
+    """One row per filing version and line with ``vals``: the sorted set of (amount, scale)
+    pairs the line carries in that version. A line is identified by order flag, period start
+    and end and account code, nulls equal."""
+    return rows.groupBy("CNPJ_CIA", "DT_REFER", "VERSAO", *LINE_ID).agg(
         F.array_sort(F.collect_set(F.struct("VL_CONTA", "ESCALA_MOEDA"))).alias("vals")
     )
+
+
+def diff_versions(lines: DataFrame) -> DataFrame:
+    """Lines changed, added and removed by every filing version against the previous one,
+    from ``line_values`` rows.
+
+    The lines of a version and of its predecessor are stacked and grouped by line, so the
+    comparison is one aggregate instead of a null-safe full outer join.
+    """
     pairs = version_pairs(lines)
     cur = lines.join(pairs.withColumnRenamed("version", "VERSAO"), ["CNPJ_CIA", "DT_REFER", "VERSAO"]).select(
         "CNPJ_CIA", "DT_REFER", F.col("VERSAO").alias("version"), "prev_version", *LINE_ID, "vals", F.lit(1).alias("side")
@@ -175,6 +180,12 @@ def version_diff(rows: DataFrame) -> DataFrame:
     )
 
 
+def version_diff(rows: DataFrame) -> DataFrame:
+    """Lines changed, added and removed by every filing version of raw ``rows`` against the
+    previous version (identical rows count once)."""
+    return diff_versions(line_values(rows))
+
+
 def restatement_audit(raw: DataFrame) -> DataFrame:
     """For every restated filing in each year's latest extraction: lines changed, added and
     removed against the previous version (identical rows counted once)."""

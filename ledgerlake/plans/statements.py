@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (
     CURRENT_PERIOD,
-    money,
     month_start_date,
     parse_date,
     period_months,
@@ -46,27 +45,12 @@ def keep_latest_version(lines: DataFrame, raw: DataFrame) -> DataFrame:
     return lines.join(latest_versions(raw), ["CNPJ_CIA", "DT_REFER", "VERSAO"], "left_semi")
 
 
-def build_statement(
-    raw: DataFrame, spec: StatementSpec, resolve: str = "max", extra_keys: tuple[str, ...] = ()
-) -> DataFrame:
-    """Wide table of one statement from its raw filing lines.
-
-    Keeps current-period lines (``ORDEM_EXERC`` exactly ``ÚLTIMO``) of the chart's accounts, and
-    for statements with a period rule only periods of the right length. Amounts are scaled to
-    units; each cell is the largest amount of its code in the row's group, 0 when there is none.
-
-    ``resolve="max"`` takes the largest amount over all filing versions; ``"latest_version"``
-    first keeps only lines of each filing's highest version. ``extra_keys`` are raw columns
-    added to the row key and kept as the last columns (for example the file year).
-    """
-    extra = list(extra_keys)
+def statement_lines(raw: DataFrame, spec: StatementSpec, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Current-period lines (``ORDEM_EXERC`` exactly ``ÚLTIMO``) of the chart's accounts with
+    parsed dates and amounts scaled to units; statements with a period rule keep only periods
+    of the right length. Stateless, so it serves batch and streaming plans alike."""
     codes = [code for code, _ in spec.chart]
     lines = raw.filter((F.col("ORDEM_EXERC") == F.lit(CURRENT_PERIOD)) & F.col("CD_CONTA").isin(codes))
-    if resolve == "latest_version":
-        lines = keep_latest_version(lines, raw)
-    elif resolve != "max":
-        raise ValueError(f"unknown resolve rule {resolve!r}; expected 'max' or 'latest_version'")
-
     lines = lines.select(
         F.col("CD_CVM").alias("id_cvm"),
         F.col("CNPJ_CIA").alias("id_cnpj"),
@@ -79,9 +63,8 @@ def build_statement(
         ),
         F.col("CD_CONTA").alias("cd_conta"),
         scale_amount("VL_CONTA", "ESCALA_MOEDA").alias("vl_conta"),
-        *extra,
+        *extra_keys,
     )
-
     if spec.period is not None:
         months = period_months("dt_ini_exerc", "dt_fim_exerc")
         if spec.period == "ytd":
@@ -89,9 +72,21 @@ def build_statement(
         else:
             _, n = spec.period
             lines = lines.filter(months == F.lit(n))
+    if not spec.period_keys:
+        lines = lines.withColumn("dt_data", month_start_date("dt_refer"))
+    return lines
+
+
+def statement_keys(spec: StatementSpec, extra_keys: tuple[str, ...] = ()) -> list[str]:
+    """The row key of a wide statement."""
+    return COMPANY_KEYS + (PERIOD_KEYS if spec.period_keys else ["dt_data"]) + list(extra_keys)
 
+
+def finish_statement(wide: DataFrame, spec: StatementSpec, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Final columns of a pivoted statement: period columns derived from the key, absent
+    accounts as 0, amounts rounded half up to cents."""
+    amounts = [F.coalesce(F.col(a), F.lit(0)).cast("decimal(18,2)").alias(a) for a in spec.amounts]
     if spec.period_keys:
-        wide = pivot_accounts(lines, COMPANY_KEYS + PERIOD_KEYS + extra, spec.chart)
         dt_data = quarter_index_date("dt_refer") if spec.dt_data == "quarter_index" else month_start_date("dt_refer")
         return wide.select(
             *COMPANY_KEYS,
@@ -101,22 +96,38 @@ def build_statement(
             "dt_ini_exerc",
             F.year("dt_refer").alias("dt_year"),
             F.quarter("dt_refer").alias("dt_quarter"),
-            *[money(a).alias(a) for a in spec.amounts],
-            *extra,
+            *amounts,
+            *extra_keys,
         )
-
-    lines = lines.withColumn("dt_data", month_start_date("dt_refer"))
-    wide = pivot_accounts(lines, COMPANY_KEYS + ["dt_data"] + extra, spec.chart)
     return wide.select(
         *COMPANY_KEYS,
         "dt_data",
         F.year("dt_data").alias("dt_year"),
         F.quarter("dt_data").alias("dt_quarter"),
-        *[money(a).alias(a) for a in spec.amounts],
-        *extra,
+        *amounts,
+        *extra_keys,
     )
 
 
+def build_statement(
+    raw: DataFrame, spec: StatementSpec, resolve: str = "max", extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Wide table of one statement from its raw filing lines.
+
+    Each cell is the largest amount of its code among the row's lines, 0 when there is none.
+    ``resolve="max"`` takes the largest amount over all filing versions; ``"latest_version"``
+    first keeps only lines of each filing's highest version. ``extra_keys`` are raw columns
+    added to the row key and kept as the last columns (for example the file year).
+    """
+    if resolve == "latest_version":
+        raw = keep_latest_version(raw, raw)
+    elif resolve != "max":
+        raise ValueError(f"unknown resolve rule {resolve!r}; expected 'max' or 'latest_version'")
+    lines = statement_lines(raw, spec, extra_keys)
+    wide = pivot_accounts(lines, statement_keys(spec, extra_keys), spec.chart, fill=None)
+    return finish_statement(wide, spec, extra_keys)
+
+
 def income_statement(raw: DataFrame, resolve: str = "max") -> DataFrame:
     """Quarterly income statement: one row per company filing and three-month period, eight
     amounts (revenue, cost of sales, gross profit, operating items, EBIT, financial result,
