@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (
-    CURRENT_PERIOD,
     month_start_date,
     parse_date,
     period_months,
@@ -19,6 +18,7 @@ from ledgerlake.functions.columns import (
     scale_amount,
 )
 from ledgerlake.operators.pivot import pivot_accounts
+from ledgerlake.operators.relational import current_period_only, keep_accounts
 from ledgerlake.plans.specs import (
     ASSETS,
     CASH_FLOW,
@@ -49,8 +49,7 @@ def statement_lines(raw: DataFrame, spec: StatementSpec, extra_keys: tuple[str,
     """Current-period lines (``ORDEM_EXERC`` exactly ``ÚLTIMO``) of the chart's accounts with
     parsed dates and amounts scaled to units; statements with a period rule keep only periods
     of the right length. Stateless, so it serves batch and streaming plans alike."""
-    codes = [code for code, _ in spec.chart]
-    lines = raw.filter((F.col("ORDEM_EXERC") == F.lit(CURRENT_PERIOD)) & F.col("CD_CONTA").isin(codes))
+    lines = keep_accounts(current_period_only(raw), spec.chart)
     lines = lines.select(
         F.col("CD_CVM").alias("id_cvm"),
         F.col("CNPJ_CIA").alias("id_cnpj"),
