@@ -48,6 +48,10 @@ def statement_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fourth_quarter_income(spark: SparkSession, root: str) -> DataFrame:
+    return statements.fourth_quarter_income(read_table(spark, root, "itr_dre"), read_table(spark, root, "dfp_dre"))
+
+
 def _registry(spark: SparkSession, root: str) -> DataFrame:
     return registry.clean_registry(read_table(spark, root, "company_registry"))
 

@@ -96,6 +96,10 @@ CASH_FLOW = StatementSpec(
 )
 
 SPECS = {s.name: s for s in (INCOME, YEARLY_INCOME, ASSETS, LIABILITIES, CASH_FLOW)}
+# Nine-month year-to-date income of the third-quarter filing (the quarterly table's own rows).
+NINE_MONTHS_INCOME = StatementSpec(
+    "itr_dre", INCOME_CHART, period=("months", 9), dt_data="quarter_index", period_keys=True
+)
 
 
 def spec_for(statement: str) -> StatementSpec:

@@ -24,6 +24,7 @@ from ledgerlake.plans.specs import (
     CASH_FLOW,
     INCOME,
     LIABILITIES,
+    NINE_MONTHS_INCOME,
     YEARLY_INCOME,
     StatementSpec,
 )
@@ -160,6 +161,35 @@ def cash_flow_statement(raw: DataFrame, spec: StatementSpec = CASH_FLOW, resolve
     return build_statement(raw, spec, resolve)
 
 
+def fourth_quarter_income(quarterly_raw: DataFrame, yearly_raw: DataFrame) -> DataFrame:
+    """Fourth-quarter income per company and year, which no quarterly filing reports: the
+    yearly filing's twelve-month amounts minus the third-quarter filing's nine-month
+    year-to-date amounts, for each of the eight income accounts.
+
+    Each side is first reduced to one row per tax id and fiscal year (the year the period
+    ends; the largest amount over names and filings), then the two are joined on that key,
+    so a company needs both filings of a year to get a row. Both sides are aggregates on the
+    same key, so the join adds no shuffle of raw lines.
+    """
+    key = ["id_cnpj", "dt_year"]
+
+    def per_year(wide: DataFrame, tag: str) -> DataFrame:
+        return (
+            wide.filter(F.col("dt_fim_exerc").isNotNull())
+            .withColumn("dt_year", F.year("dt_fim_exerc"))
+            .groupBy(*key)
+            .agg(*[F.max(a).alias(f"{tag}_{a}") for a in INCOME.amounts])
+        )
+
+    year = per_year(build_statement(yearly_raw, YEARLY_INCOME), "y")
+    nine = per_year(build_statement(quarterly_raw, NINE_MONTHS_INCOME), "n")
+    return year.join(nine, key).select(
+        *key,
+        F.lit(4).alias("dt_quarter"),
+        *[(F.col(f"y_{a}") - F.col(f"n_{a}")).alias(a) for a in INCOME.amounts],
+    )
+
+
 PANEL_AMOUNTS = {
     "income": ["amt_sales_revenue", "amt_gross_profit", "amt_net_profit"],
     "assets": ["amt_total_assets", "amt_cash"],
@@ -278,3 +308,22 @@ SELECT id_cnpj, dt_year, dt_quarter, max(amt_sales_revenue) AS amt_sales_revenue
 FROM s WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def _fourth_quarter_sql() -> str:
+    def per_year(sql: str, tag: str) -> str:
+        cols = ", ".join(f"max({a}) AS {tag}_{a}" for a in INCOME.amounts)
+        return (
+            f"SELECT id_cnpj, CAST(year(dt_fim_exerc) AS INT) AS dt_year, {cols} FROM ({sql}) "
+            f"WHERE dt_fim_exerc IS NOT NULL GROUP BY 1, 2"
+        )
+
+    diffs = ", ".join(f"y_{a} - n_{a} AS {a}" for a in INCOME.amounts)
+    return (
+        f"WITH y AS ({per_year(statement_sql('dfp_dre', YEARLY_INCOME), 'y')}), "
+        f"n AS ({per_year(statement_sql('itr_dre', NINE_MONTHS_INCOME), 'n')}) "
+        f"SELECT id_cnpj, dt_year, 4 AS dt_quarter, {diffs} FROM y JOIN n USING (id_cnpj, dt_year)"
+    )
+
+
+FOURTH_QUARTER_INCOME_SQL = _fourth_quarter_sql()

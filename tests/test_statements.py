@@ -14,6 +14,7 @@ CASES = [
     ("yearly_income_statement", statements.YEARLY_INCOME_STATEMENT_SQL),
     ("cash_flow_statement", statements.CASH_FLOW_STATEMENT_SQL),
     ("statement_panel", statements.STATEMENT_PANEL_SQL),
+    ("fourth_quarter_income", statements.FOURTH_QUARTER_INCOME_SQL),
 ]
 
 
