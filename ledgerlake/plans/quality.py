@@ -128,47 +128,88 @@ def approx_filers_per_quarter(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 LINE_ID = ("ORDEM_EXERC", "DT_INI_EXERC", "DT_FIM_EXERC", "CD_CONTA")
 
 
-def version_pairs(lines: DataFrame) -> DataFrame:
-    """Each filing version above the lowest with the highest version below it."""
+def version_neighbours(lines: DataFrame) -> DataFrame:
+    """Every filing version with the next lower (``prev_version``) and next higher
+    (``next_version``) version present for the same company and reference date. The window
+    runs over distinct versions, a handful per filing."""
     versions = lines.select("CNPJ_CIA", "DT_REFER", "VERSAO").distinct()
     w = Window.partitionBy("CNPJ_CIA", "DT_REFER").orderBy("VERSAO")
     return versions.select(
-        "CNPJ_CIA", "DT_REFER", F.col("VERSAO").alias("version"), F.lag("VERSAO").over(w).alias("prev_version")
+        "CNPJ_CIA",
+        "DT_REFER",
+        "VERSAO",
+        F.lag("VERSAO").over(w).alias("prev_version"),
+        F.lead("VERSAO").over(w).alias("next_version"),
+    )
+
+
+def version_pairs(lines: DataFrame) -> DataFrame:
+    """Each filing version above the lowest with the highest version below it."""
+    return version_neighbours(lines).select(
+        "CNPJ_CIA", "DT_REFER", F.col("VERSAO").alias("version"), "prev_version"
     ).filter(F.col("prev_version").isNotNull())
 
 
+VALUE = ("VL_CONTA", "ESCALA_MOEDA")
+
+
 def line_values(rows: DataFrame) -> DataFrame:
-    """One row per filing version and line with ``vals``: the sorted set of (amount, scale)
-    pairs the line carries in that version. A line is identified by order flag, period start
+    """Distinct (filing version, line, amount, scale) rows: a line's value in a version is the
+    set of (amount, scale) pairs it carries. A line is identified by order flag, period start
     and end and account code, nulls equal."""
-    return rows.groupBy("CNPJ_CIA", "DT_REFER", "VERSAO", *LINE_ID).agg(
-        F.array_sort(F.collect_set(F.struct("VL_CONTA", "ESCALA_MOEDA"))).alias("vals")
-    )
+    return rows.select("CNPJ_CIA", "DT_REFER", "VERSAO", *LINE_ID, *VALUE).distinct()
 
 
-def diff_versions(lines: DataFrame) -> DataFrame:
+def diff_versions(values: DataFrame) -> DataFrame:
     """Lines changed, added and removed by every filing version against the previous one,
     from ``line_values`` rows.
 
-    The lines of a version and of its predecessor are stacked and grouped by line, so the
-    comparison is one aggregate instead of a null-safe full outer join.
+    Each value of version v plays two roles: the new side of the pair (v, previous of v) and
+    the old side of the pair (next of v, v); one join with the versions' neighbours and an
+    explode place both. Two line value sets are equal exactly when both sides have as many
+    values as they share, so the comparison is three hash aggregates on fixed-width counts:
+    no collected sets, no sort-based aggregation, no null-safe full outer join.
     """
-    pairs = version_pairs(lines)
-    cur = lines.join(pairs.withColumnRenamed("version", "VERSAO"), ["CNPJ_CIA", "DT_REFER", "VERSAO"]).select(
-        "CNPJ_CIA", "DT_REFER", F.col("VERSAO").alias("version"), "prev_version", *LINE_ID, "vals", F.lit(1).alias("side")
+    neighbours = version_neighbours(values)
+    roles = F.filter(
+        F.array(
+            F.when(
+                F.col("prev_version").isNotNull(),
+                F.struct(F.col("VERSAO").alias("version"), F.col("prev_version").alias("prev"), F.lit(1).alias("now")),
+            ),
+            F.when(
+                F.col("next_version").isNotNull(),
+                F.struct(F.col("next_version").alias("version"), F.col("VERSAO").alias("prev"), F.lit(0).alias("now")),
+            ),
+        ),
+        lambda r: r.isNotNull(),
     )
-    old = lines.join(pairs.withColumnRenamed("prev_version", "VERSAO"), ["CNPJ_CIA", "DT_REFER", "VERSAO"]).select(
-        "CNPJ_CIA", "DT_REFER", "version", F.col("VERSAO").alias("prev_version"), *LINE_ID, "vals", F.lit(0).alias("side")
+    placed = values.join(neighbours, ["CNPJ_CIA", "DT_REFER", "VERSAO"]).select(
+        "CNPJ_CIA", "DT_REFER", *LINE_ID, *VALUE, F.explode(roles).alias("role")
     )
     keys = ["CNPJ_CIA", "DT_REFER", "version", "prev_version"]
-    per_line = cur.unionByName(old).groupBy(*keys, *LINE_ID).agg(
-        F.max(F.when(F.col("side") == 1, F.col("vals"))).alias("now"),
-        F.max(F.when(F.col("side") == 0, F.col("vals"))).alias("before"),
+    per_value = placed.select(
+        "CNPJ_CIA",
+        "DT_REFER",
+        F.col("role.version").alias("version"),
+        F.col("role.prev").alias("prev_version"),
+        *LINE_ID,
+        *VALUE,
+        F.col("role.now").alias("now"),
+    ).groupBy(*keys, *LINE_ID, *VALUE).agg(
+        F.max("now").alias("in_now"), (1 - F.min("now")).alias("in_before")
+    )
+    per_line = per_value.groupBy(*keys, *LINE_ID).agg(
+        F.sum("in_now").alias("n_now"),
+        F.sum("in_before").alias("n_before"),
+        F.sum(F.col("in_now") * F.col("in_before")).alias("n_common"),
     )
+    both = (F.col("n_now") > 0) & (F.col("n_before") > 0)
+    same = (F.col("n_now") == F.col("n_common")) & (F.col("n_before") == F.col("n_common"))
     return per_line.groupBy(*keys).agg(
-        F.count_if(F.col("now").isNotNull() & F.col("before").isNotNull() & ~F.col("now").eqNullSafe(F.col("before"))).alias("changed"),
-        F.count_if(F.col("before").isNull()).alias("added"),
-        F.count_if(F.col("now").isNull()).alias("removed"),
+        F.count_if(both & ~same).alias("changed"),
+        F.count_if(F.col("n_before") == 0).alias("added"),
+        F.count_if(F.col("n_now") == 0).alias("removed"),
     ).select(
         F.col("CNPJ_CIA").alias("id_cnpj"),
         F.col("DT_REFER").alias("dt_refer"),
