@@ -48,6 +48,10 @@ def statement_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def balance_sheet_identity(spark: SparkSession, root: str) -> DataFrame:
+    return statements.balance_sheet_identity(balance_assets(spark, root), balance_liabilities(spark, root))
+
+
 def fourth_quarter_income(spark: SparkSession, root: str) -> DataFrame:
     return statements.fourth_quarter_income(read_table(spark, root, "itr_dre"), read_table(spark, root, "dfp_dre"))
 

@@ -190,6 +190,31 @@ def fourth_quarter_income(quarterly_raw: DataFrame, yearly_raw: DataFrame) -> Da
     )
 
 
+def balance_sheet_identity(assets: DataFrame, liabilities: DataFrame, tolerance: str = "1.00") -> DataFrame:
+    """Check of the accounting identity per company and quarter: total assets against total
+    liabilities and equity, their difference, and ``balanced`` when it is within
+    ``tolerance`` in absolute value. Each side is first reduced to one row per tax id, year and
+    quarter (the largest total), and only keys present on both sides are compared."""
+    key = ["id_cnpj", "dt_year", "dt_quarter"]
+
+    def per_quarter(df: DataFrame, column: str) -> DataFrame:
+        return (
+            df.filter(F.col("dt_year").isNotNull() & F.col("dt_quarter").isNotNull())
+            .groupBy(*key)
+            .agg(F.max(column).alias(column))
+        )
+
+    joined = per_quarter(assets, "amt_total_assets").join(per_quarter(liabilities, "amt_liabilities_and_equity"), key)
+    diff = F.col("amt_total_assets") - F.col("amt_liabilities_and_equity")
+    return joined.select(
+        *key,
+        "amt_total_assets",
+        "amt_liabilities_and_equity",
+        diff.alias("amt_difference"),
+        (F.abs(diff) <= F.lit(tolerance).cast("decimal(18,2)")).alias("balanced"),
+    )
+
+
 PANEL_AMOUNTS = {
     "income": ["amt_sales_revenue", "amt_gross_profit", "amt_net_profit"],
     "assets": ["amt_total_assets", "amt_cash"],
@@ -327,3 +352,14 @@ def _fourth_quarter_sql() -> str:
 
 
 FOURTH_QUARTER_INCOME_SQL = _fourth_quarter_sql()
+
+BALANCE_SHEET_IDENTITY_SQL = f"""
+WITH a AS (SELECT id_cnpj, dt_year, dt_quarter, max(amt_total_assets) AS amt_total_assets
+           FROM ({BALANCE_ASSETS_SQL}) WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3),
+     l AS (SELECT id_cnpj, dt_year, dt_quarter, max(amt_liabilities_and_equity) AS amt_liabilities_and_equity
+           FROM ({BALANCE_LIABILITIES_SQL}) WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3)
+SELECT id_cnpj, dt_year, dt_quarter, amt_total_assets, amt_liabilities_and_equity,
+       amt_total_assets - amt_liabilities_and_equity AS amt_difference,
+       abs(amt_total_assets - amt_liabilities_and_equity) <= 1.00 AS balanced
+FROM a JOIN l USING (id_cnpj, dt_year, dt_quarter)
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("cash_flow_statement", statements.CASH_FLOW_STATEMENT_SQL),
     ("statement_panel", statements.STATEMENT_PANEL_SQL),
     ("fourth_quarter_income", statements.FOURTH_QUARTER_INCOME_SQL),
+    ("balance_sheet_identity", statements.BALANCE_SHEET_IDENTITY_SQL),
 ]
 
 
