@@ -69,3 +69,18 @@ def test_approx_quartiles_rank_error(spark, request, which):
             dist = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert dist <= 0.01 * n + 1, (p, v, lo, hi, n)
             assert not math.isnan(v)
+
+
+def test_split_valid_writes_clean_and_quarantine(spark, odd, scratch):
+    import uuid
+
+    from ledgerlake.sources.tables import read_table
+
+    raw = read_table(spark, odd, "itr_dre")
+    clean_path, quarantine_path = quality.split_valid(raw, f"{scratch}/validated-{uuid.uuid4().hex[:6]}")
+    clean = spark.read.parquet(clean_path)
+    quarantine = spark.read.parquet(quarantine_path)
+    assert clean.count() + quarantine.count() == raw.count()
+    assert clean.filter("size(reasons) > 0").count() == 0
+    assert quarantine.drop("reasons").exceptAll(quality.failing_lines(raw).drop("reasons")).count() == 0
+    assert quarantine.count() > 0
