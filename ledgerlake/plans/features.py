@@ -163,7 +163,8 @@ def profit_features_forecast(income: DataFrame, registry: DataFrame) -> DataFram
     """Feature table for honest forecasting: every feature of a row uses only earlier periods.
 
     The target is first reduced to one value per company and period date (the largest), so
-    two rows of the same quarter never see each other. Then, over each company's periods:
+    two rows of the same quarter never see each other; a row without a period date gets no
+    company features, since nothing is known to lie before it. Then, over each company's periods:
     lags 1, 3 and 12 (periods present, as in the descriptive table); growth rates of the last
     known value over the one 1, 3 and 12 periods before it. Sector features are the sector's
     total of the previous period present and that total 1, 3 and 12 sector periods earlier,
@@ -172,8 +173,9 @@ def profit_features_forecast(income: DataFrame, registry: DataFrame) -> DataFram
     date split. Every null becomes 0.
     """
     rows = enrich_income(income, registry)
-    per_period = rows.groupBy("id_cnpj", "dt_data").agg(F.max(TARGET).alias("v"))
-    wc = Window.partitionBy("id_cnpj").orderBy(F.col("dt_data").asc_nulls_first())
+    dated = rows.filter(F.col("dt_data").isNotNull())
+    per_period = dated.groupBy("id_cnpj", "dt_data").agg(F.max(TARGET).alias("v"))
+    wc = Window.partitionBy("id_cnpj").orderBy("dt_data")
     offsets = sorted({1, 2, *LAGS, *(n + 1 for n in LAGS)})
     company = per_period.select("id_cnpj", "dt_data", *[F.lag("v", n).over(wc).alias(f"c{n}") for n in offsets])
 
