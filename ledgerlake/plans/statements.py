@@ -7,7 +7,7 @@ hash aggregate. Only the spec differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (
@@ -82,10 +82,17 @@ def statement_keys(spec: StatementSpec, extra_keys: tuple[str, ...] = ()) -> lis
     return COMPANY_KEYS + (PERIOD_KEYS if spec.period_keys else ["dt_data"]) + list(extra_keys)
 
 
-def finish_statement(wide: DataFrame, spec: StatementSpec, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def finish_statement(
+    wide: DataFrame, spec: StatementSpec, extra_keys: tuple[str, ...] = (), fill: int | None = 0
+) -> DataFrame:
     """Final columns of a pivoted statement: period columns derived from the key, absent
-    accounts as 0, amounts rounded half up to cents."""
-    amounts = [F.coalesce(F.col(a), F.lit(0)).cast("decimal(18,2)").alias(a) for a in spec.amounts]
+    accounts as ``fill`` (0; ``None`` keeps them null), amounts rounded half up to cents."""
+
+    def amount(a: str) -> Column:
+        c = F.col(a) if fill is None else F.coalesce(F.col(a), F.lit(fill))
+        return c.cast("decimal(18,2)").alias(a)
+
+    amounts = [amount(a) for a in spec.amounts]
     if spec.period_keys:
         dt_data = quarter_index_date("dt_refer") if spec.dt_data == "quarter_index" else month_start_date("dt_refer")
         return wide.select(
@@ -110,14 +117,20 @@ def finish_statement(wide: DataFrame, spec: StatementSpec, extra_keys: tuple[str
 
 
 def build_statement(
-    raw: DataFrame, spec: StatementSpec, resolve: str = "max", extra_keys: tuple[str, ...] = ()
+    raw: DataFrame,
+    spec: StatementSpec,
+    resolve: str = "max",
+    extra_keys: tuple[str, ...] = (),
+    fill: int | None = 0,
 ) -> DataFrame:
     """Wide table of one statement from its raw filing lines.
 
     Each cell is the largest amount of its code among the row's lines, 0 when there is none.
     ``resolve="max"`` takes the largest amount over all filing versions; ``"latest_version"``
     first keeps only lines of each filing's highest version. ``extra_keys`` are raw columns
-    added to the row key and kept as the last columns (for example the file year).
+    added to the row key and kept as the last columns (for example the file year). ``fill``
+    is the value of an account the row's lines lack; ``None`` keeps it null, so a missing
+    account is not mistaken for a reported zero.
     """
     if resolve == "latest_version":
         raw = keep_latest_version(raw, raw)
@@ -125,7 +138,7 @@ def build_statement(
         raise ValueError(f"unknown resolve rule {resolve!r}; expected 'max' or 'latest_version'")
     lines = statement_lines(raw, spec, extra_keys)
     wide = pivot_accounts(lines, statement_keys(spec, extra_keys), spec.chart, fill=None)
-    return finish_statement(wide, spec, extra_keys)
+    return finish_statement(wide, spec, extra_keys, fill)
 
 
 def income_statement(raw: DataFrame, resolve: str = "max") -> DataFrame:

@@ -25,3 +25,34 @@ def test_statement_matches_sql(spark, request, which, name, sql):
     root = request.getfixturevalue(which)
     n = assert_same(getattr(jobs, name)(spark, root), sql, root)
     assert n > 0
+
+
+def test_hand_worked_income_filing(spark):
+    # Made-up lines of one company's 2021 second-quarter filing.
+    from decimal import Decimal
+
+    rows = [
+        (1, "ÚLTIMO", "2021-04-01", "2021-06-30", "3.01", "MIL", "120.5"),
+        (2, "ÚLTIMO", "2021-04-01", "2021-06-30", "3.01", "MIL", "110"),
+        (1, "ÚLTIMO", "2021-04-01", "2021-06-30", "3.02", "MIL", "-70"),
+        (2, "ÚLTIMO", "2021-04-01", "2021-06-30", "3.02", "MIL", "-65"),
+        (1, "ÚLTIMO", "2021-04-01", "2021-06-30", "3.11", "UNIDADE", "123456789.01"),
+        (1, "ÚLTIMO", "2021-01-01", "2021-06-30", "3.01", "MIL", "230"),
+        (1, "PENÚLTIMO", "2020-04-01", "2020-06-30", "3.01", "MIL", "999"),
+        (1, "ÚLTIMO", "2021-04-01", "2021-06-30", "3.01.01", "MIL", "888"),
+    ]
+    raw = spark.createDataFrame(
+        [("11.111.111/0001-11", "2021-06-30", v, "A", "000001", o, s, e, c, sc, Decimal(a)) for v, o, s, e, c, sc, a in rows],
+        "CNPJ_CIA string, DT_REFER string, VERSAO int, DENOM_CIA string, CD_CVM string, ORDEM_EXERC string, "
+        "DT_INI_EXERC string, DT_FIM_EXERC string, CD_CONTA string, ESCALA_MOEDA string, VL_CONTA decimal(29,10)",
+    )
+    row = statements.income_statement(raw).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert (r.dt_year, r.dt_quarter, str(r.dt_data)) == (2021, 2, "2021-02-01")
+    assert r.amt_sales_revenue == Decimal("120500.00") and r.amt_cost_of_sales == Decimal("-65000.00")
+    assert r.amt_net_profit == Decimal("123456789.01") and r.amt_ebit == Decimal("0.00")
+    latest = statements.income_statement_latest_version(raw).first()
+    assert latest.amt_sales_revenue == Decimal("110000.00") and latest.amt_net_profit == Decimal("0.00")
+    kept_null = statements.build_statement(raw, statements.INCOME, fill=None).first()
+    assert kept_null.amt_ebit is None and kept_null.amt_sales_revenue == Decimal("120500.00")
