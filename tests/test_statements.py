@@ -56,3 +56,20 @@ def test_hand_worked_income_filing(spark):
     assert latest.amt_sales_revenue == Decimal("110000.00") and latest.amt_net_profit == Decimal("0.00")
     kept_null = statements.build_statement(raw, statements.INCOME, fill=None).first()
     assert kept_null.amt_ebit is None and kept_null.amt_sales_revenue == Decimal("120500.00")
+
+
+@pytest.mark.parametrize("name", ["income_statement", "balance_assets", "balance_liabilities"])
+def test_statement_plan_has_one_exchange_and_no_python(spark, small, name):
+    table = {"income_statement": "itr_dre", "balance_assets": "itr_bpa", "balance_liabilities": "itr_bpp"}[name]
+    from ledgerlake.sources.tables import read_table
+
+    raw = read_table(spark, small, table)
+    sc = spark.sparkContext
+    sc.setJobGroup("plan-only", "building a plan runs no job")
+    df = getattr(statements, name)(raw)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert list(sc.statusTracker().getJobIdsForGroup("plan-only")) == []
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan
+    assert "PushedFilters: [IsNotNull(ORDEM_EXERC), EqualTo(ORDEM_EXERC,ÚLTIMO), In(CD_CONTA" in plan
