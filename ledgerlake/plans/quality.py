@@ -413,11 +413,16 @@ PERIOD_LENGTH_PROFILE_SQL = (
     + ") SELECT statement, ordem_exerc, months, count(*) AS rows FROM s GROUP BY ALL"
 )
 
-RESTATEMENT_AUDIT_SQL = f"""
-WITH {_LATEST_SQL.strip()},
+def restatement_audit_sql(latest_cte: str = _LATEST_SQL.strip()) -> str:
+    """DuckDB text of the version comparison over the rows of a CTE named ``latest``."""
+    return RESTATEMENT_AUDIT_BODY.replace("{latest_cte}", latest_cte)
+
+
+RESTATEMENT_AUDIT_BODY = """
+WITH {latest_cte},
 lines AS (
   SELECT CNPJ_CIA, DT_REFER, VERSAO, ORDEM_EXERC, DT_INI_EXERC, DT_FIM_EXERC, CD_CONTA,
-         list_sort(list_distinct(list({{'v': VL_CONTA, 's': ESCALA_MOEDA}}))) AS vals
+         list_sort(list_distinct(list({'v': VL_CONTA, 's': ESCALA_MOEDA}))) AS vals
   FROM latest GROUP BY ALL
 ),
 versions AS (SELECT DISTINCT CNPJ_CIA, DT_REFER, VERSAO FROM lines),
@@ -447,6 +452,9 @@ SELECT id_cnpj, dt_refer, version, prev_version,
 FROM j GROUP BY 1, 2, 3, 4
 """
 
+RESTATEMENT_AUDIT_SQL = restatement_audit_sql()
+
+
 LATE_FILINGS_SQL = """
 WITH f AS (
   SELECT file_year, extracted_on, CNPJ_CIA, DT_REFER, VERSAO, count(*) AS lines
