@@ -224,18 +224,22 @@ def sql_pct(now: str, before: str) -> str:
     )
 
 
-def _features_base_sql() -> str:
+def _enriched_sql() -> str:
     from ledgerlake.plans.registry import CLEAN_REGISTRY_SQL
     from ledgerlake.plans.statements import INCOME_STATEMENT_SQL
 
-    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ROW_ORDER)
     return f"""
 inc AS ({INCOME_STATEMENT_SQL}),
 reg AS ({CLEAN_REGISTRY_SQL}),
 base AS (
   SELECT i.*, coalesce(r.cat_sector, 'missing_value') AS cat_sector, r.cat_control
   FROM inc i LEFT JOIN reg r ON i.id_cnpj = r.id_cnpj
-),
+)"""
+
+
+def _features_base_sql() -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ROW_ORDER)
+    return f"""{_enriched_sql()},
 lagged AS (
   SELECT *, lag(amt_gross_profit, 1) OVER w AS l1, lag(amt_gross_profit, 3) OVER w AS l3,
          lag(amt_gross_profit, 12) OVER w AS l12
@@ -314,3 +318,40 @@ PROFIT_FEATURES_SQL = _profit_features_sql()
 SECTOR_TOTALS_BY_PERIOD_SQL = _sector_totals_by_period_sql()
 COMPANY_GROWTH_RATES_SQL = _company_growth_rates_sql()
 SECTOR_QUARTER_GROWTH_SQL = _sector_quarter_growth_sql()
+
+
+def _forecast_sql() -> str:
+    from ledgerlake.plans.registry import CONTROL_TYPES, FLAG_COLUMNS
+
+    offsets = sorted({1, 2, *LAGS, *(n + 1 for n in LAGS)})
+    c_lags = ", ".join(f"lag(v, {n}) OVER (PARTITION BY id_cnpj ORDER BY dt_data) AS c{n}" for n in offsets)
+    s_lags = ", ".join(
+        f"lag(total, {n}) OVER (PARTITION BY cat_sector ORDER BY dt_year, dt_quarter) AS s{n}" for n in offsets
+    )
+    flags = ", ".join(
+        f"CAST(coalesce(cat_control = '{c}', false) AS INT) AS {n}" for c, n in zip(CONTROL_TYPES, FLAG_COLUMNS)
+    )
+    cols = [f"coalesce(c{n}, 0) AS {TARGET}_lag_{n}" for n in LAGS]
+    cols.append(f"coalesce(s1, 0) AS {SECTOR_SUM}")
+    cols += [f"coalesce(s{n + 1}, 0) AS {SECTOR_SUM}_lag_{n}" for n in LAGS]
+    cols += [f"coalesce({sql_pct('c1', f'c{n + 1}')}, 0) AS pct_growth_lag_{n}" for n in LAGS]
+    cols += [f"coalesce({sql_pct('s1', f's{n + 1}')}, 0) AS pct_sector_growth_lag_{n}" for n in LAGS]
+    body = ",\n       ".join(cols)
+    return f"""
+WITH {_enriched_sql()},
+pp AS (SELECT id_cnpj, dt_data, max(amt_gross_profit) AS v FROM base WHERE dt_data IS NOT NULL GROUP BY 1, 2),
+cl AS (SELECT id_cnpj, dt_data, {c_lags} FROM pp),
+sp AS (SELECT cat_sector, dt_year, dt_quarter, CAST(sum(amt_gross_profit) AS DECIMAL(38,2)) AS total
+       FROM base WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3),
+sl AS (SELECT cat_sector, dt_year, dt_quarter, {s_lags} FROM sp)
+SELECT b.id_cnpj, b.dt_data, b.amt_gross_profit,
+       {body},
+       {flags},
+       b.dt_year, b.dt_quarter
+FROM base b
+LEFT JOIN cl ON b.id_cnpj = cl.id_cnpj AND b.dt_data = cl.dt_data
+LEFT JOIN sl ON b.cat_sector = sl.cat_sector AND b.dt_year = sl.dt_year AND b.dt_quarter = sl.dt_quarter
+"""
+
+
+PROFIT_FEATURES_FORECAST_SQL = _forecast_sql()

@@ -14,6 +14,7 @@ CASES = [
     ("sector_totals_by_period", features.SECTOR_TOTALS_BY_PERIOD_SQL),
     ("company_growth_rates", features.COMPANY_GROWTH_RATES_SQL),
     ("sector_quarter_growth", features.SECTOR_QUARTER_GROWTH_SQL),
+    ("profit_features_forecast", features.PROFIT_FEATURES_FORECAST_SQL),
 ]
 
 
