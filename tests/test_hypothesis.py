@@ -47,3 +47,43 @@ def test_period_months_rule(spark, pairs):
     df = spark.createDataFrame(pairs, "s date, e date")
     got = [r[0] for r in df.select(period_months("s", "e")).collect()]
     assert got == [_months(s, e) for s, e in pairs]
+
+
+def _quantile(xs, p):
+    xs = sorted(xs)
+    pos = p * (len(xs) - 1)
+    lo = int(pos)
+    hi = min(lo + 1, len(xs) - 1)
+    return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.sampled_from(["000001", "000002", "000003"]), st.lists(cents, min_size=1, max_size=30), min_size=1))
+def test_box_and_histogram_against_brute_force(spark, groups):
+    from ledgerlake.plans import reports
+
+    rows = [(code, str(i), dt.date(2020, 1, 1), v) for code, vs in groups.items() for i, v in enumerate(vs)]
+    income = spark.createDataFrame(
+        rows, "id_cvm string, id_cnpj string, dt_refer date, amt_sales_revenue decimal(18,2)"
+    )
+    box = {r.id_cvm: r for r in reports.box_statistics(income, ["amt_sales_revenue"]).collect()}
+    hist = {}
+    for r in reports.metric_histogram(income).collect():
+        hist.setdefault(r.id_cvm, {})[r.bin] = (r.lower, r.upper, r["count"])
+    for code, vs in groups.items():
+        xs = [float(v) for v in vs]
+        q1, med, q3 = (_quantile(xs, p) for p in (0.25, 0.5, 0.75))
+        iqr = q3 - q1
+        low = min((x for x in xs if x >= q1 - 1.5 * iqr), default=q1)
+        high = max((x for x in xs if x <= q3 + 1.5 * iqr), default=q3)
+        low, high = min(low, q1), max(high, q3)
+        b = box[code]
+        assert abs(b.q1 - q1) <= 1e-6 * max(1, abs(q1)) and abs(b.q3 - q3) <= 1e-6 * max(1, abs(q3))
+        assert abs(b.median - med) <= 1e-6 * max(1, abs(med))
+        assert (b.whisker_low, b.whisker_high) == (low, high)
+        assert b.outliers == sum(1 for x in xs if x < low or x > high)
+        h = hist[code]
+        assert sorted(h) == list(range(1, 21)) and sum(c for *_, c in h.values()) == len(xs)
+        for k, (lower, upper, count) in h.items():
+            inside = sum(1 for x in xs if lower <= x and (x < upper or k == 20))
+            assert count == inside
