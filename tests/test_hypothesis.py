@@ -62,6 +62,7 @@ def _quantile(xs, p):
 def test_box_and_histogram_against_brute_force(spark, groups):
     from ledgerlake.plans import reports
 
+    # Made-up companies and revenues.
     rows = [(code, str(i), dt.date(2020, 1, 1), v) for code, vs in groups.items() for i, v in enumerate(vs)]
     income = spark.createDataFrame(
         rows, "id_cvm string, id_cnpj string, dt_refer date, amt_sales_revenue decimal(18,2)"
