@@ -70,3 +70,12 @@ def test_select_files_by_suffix_pattern_and_year(spark, scratch):
         _write(folder, name, "x\n")
     got = sorted((r.file_name, r.year) for r in select_files(spark, folder, ".csv", "DRE_con", years=[2019]).collect())
     assert got == [("itr_cia_aberta_DRE_con_2019.csv", 2019)]
+
+
+def test_command_line_runs_a_job(spark, small, scratch):
+    from ledgerlake.__main__ import available_jobs, main
+
+    assert "income_statement" in available_jobs() and "_income" not in available_jobs()
+    out = os.path.join(scratch, "cli-income")
+    assert main(["income_statement", small, out, "--partition-by", "dt_year"]) == 0
+    assert spark.read.parquet(out).count() > 0
