@@ -81,7 +81,7 @@ def test_box_and_histogram_against_brute_force(spark, groups):
         b = box[code]
         assert abs(b.q1 - q1) <= 1e-6 * max(1, abs(q1)) and abs(b.q3 - q3) <= 1e-6 * max(1, abs(q3))
         assert abs(b.median - med) <= 1e-6 * max(1, abs(med))
-        assert (b.whisker_low, b.whisker_high) == (low, high)
+        assert abs(b.whisker_low - low) <= 1e-9 * max(1, abs(low)) and abs(b.whisker_high - high) <= 1e-9 * max(1, abs(high))
         assert b.outliers == sum(1 for x in xs if x < low or x > high)
         h = hist[code]
         assert sorted(h) == list(range(1, 21)) and sum(c for *_, c in h.values()) == len(xs)

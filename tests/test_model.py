@@ -47,6 +47,7 @@ def test_forest_beats_mean_and_reloads(spark, small, scratch):
     before = {(r.id_cnpj, r.dt_data, r.prediction) for r in model.predict(fitted, assembled).collect()}
     after = {(r.id_cnpj, r.dt_data, r.prediction) for r in model.score_rows(uri, assembled).collect()}
     assert before == after
+    assembled.unpersist()
 
 
 def test_tuning_draws_grid_pairs_deterministically(spark, small):
@@ -58,6 +59,7 @@ def test_tuning_draws_grid_pairs_deterministically(spark, small):
     assert sum(1 for r in first if r[3]) == 1
     for leaf, depth, rmse, _ in first:
         assert leaf in model.LEAF_GRID and depth in model.DEPTH_GRID and rmse > 0
+    train.unpersist()
 
 
 def test_export_round_trip(spark, small):

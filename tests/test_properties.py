@@ -40,6 +40,7 @@ def test_forecast_features_use_only_earlier_periods(spark, small):
     later_before = features.profit_features_forecast(income, clean).filter(F.col("dt_data") > F.lit(cutoff))
     later_after = features.profit_features_forecast(changed, clean).filter(F.col("dt_data") > F.lit(cutoff))
     assert later_before.exceptAll(later_after).count() > 0
+    income.unpersist()
 
 
 def test_join_keeps_row_count(spark, odd):

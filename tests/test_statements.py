@@ -63,6 +63,7 @@ def test_statement_plan_has_one_exchange_and_no_python(spark, small, name):
     table = {"income_statement": "itr_dre", "balance_assets": "itr_bpa", "balance_liabilities": "itr_bpp"}[name]
     from ledgerlake.sources.tables import read_table
 
+    spark.catalog.clearCache()
     raw = read_table(spark, small, table)
     sc = spark.sparkContext
     sc.setJobGroup("plan-only", "building a plan runs no job")
