@@ -16,6 +16,7 @@ from ledgerlake.functions.columns import (
     parse_date,
     period_months,
 )
+from ledgerlake.operators.quantiles import group_quantiles
 from ledgerlake.plans.features import MISSING_SECTOR
 from ledgerlake.sources.lake import read_latest_snapshot
 
@@ -331,10 +332,15 @@ def _sector_revenue(income: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def sector_revenue_quartiles(income: DataFrame, clean: DataFrame) -> DataFrame:
-    """Exact quartiles of quarterly revenue per sector and year (linear interpolation)."""
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = _sector_revenue(income, clean).groupBy("cat_sector", "dt_year").agg(F.count("*").alias("rows"), q.alias("q"))
-    return agg.select("cat_sector", "dt_year", "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    """Exact quartiles of quarterly revenue per sector and year (linear interpolation).
+
+    A sector can hold most companies, so its values are never gathered in one task: the
+    quantiles come from ``group_quantiles``, which ranks values across range partitions.
+    """
+    out = group_quantiles(
+        _sector_revenue(income, clean), ["cat_sector", "dt_year"], "x", (0.25, 0.5, 0.75), ("q1", "median", "q3")
+    )
+    return out.select("cat_sector", "dt_year", "rows", "q1", "median", "q3")
 
 
 def sector_revenue_quartiles_approx(income: DataFrame, clean: DataFrame, accuracy: int = 10000) -> DataFrame:

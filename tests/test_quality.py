@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.plans import quality
@@ -84,3 +85,30 @@ def test_split_valid_writes_clean_and_quarantine(spark, odd, scratch):
     assert clean.filter("size(reasons) > 0").count() == 0
     assert quarantine.drop("reasons").exceptAll(quality.failing_lines(raw).drop("reasons")).count() == 0
     assert quarantine.count() > 0
+
+
+def test_group_quantiles_split_a_hot_group(spark):
+    import random
+
+    from ledgerlake.operators.quantiles import group_quantiles
+
+    rng = random.Random(5)
+    # Made-up values: one group holds most rows and many ties, two small groups.
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)] + [("a", 1.0), ("b", 2.0), ("b", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ranked = group_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), ("q1", "median", "q3"), partitions=7, in_task_limit=0)
+    got = {r.g: r for r in ranked.collect()}
+    expected = {
+        r.g: r
+        for r in df.groupBy("g").agg(
+            F.count("*").alias("rows"),
+            F.percentile("v", F.lit(0.25)).alias("q1"),
+            F.percentile("v", F.lit(0.5)).alias("median"),
+            F.percentile("v", F.lit(0.75)).alias("q3"),
+        ).collect()
+    }
+    assert got.keys() == expected.keys()
+    for g, e in expected.items():
+        assert got[g].rows == e.rows
+        for c in ("q1", "median", "q3"):
+            assert abs(got[g][c] - e[c]) <= 1e-9 * max(1.0, abs(e[c]))
