@@ -67,3 +67,26 @@ def test_export_round_trip(spark, small):
     back = jobs.export_features_csv(spark, small)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in original.schema]
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
+
+
+def test_date_split_for_forecast_features(spark, small):
+    import datetime as dt
+
+    from ledgerlake.plans import features, registry
+    from ledgerlake.sources.tables import read_table
+
+    income = jobs.income_statement(spark, small)
+    clean = registry.clean_registry(read_table(spark, small, "company_registry"))
+    feats = model.with_date_split(features.profit_features_forecast(income, clean), dt.date(2019, 1, 1))
+    rows = feats.select("dt_data", "split").collect()
+    assert all(
+        (r.split is None) if r.dt_data is None else (r.split == ("test" if r.dt_data >= dt.date(2019, 1, 1) else "train"))
+        for r in rows
+    )
+    scored = model.regression_metrics(
+        feats.filter("split is not null").select(
+            "split", F.col("amt_gross_profit").cast("double").alias("label"),
+            F.col("amt_gross_profit_lag_1").cast("double").alias("prediction"),
+        )
+    )
+    assert {r.split for r in scored.collect()} == {"train", "test"}
