@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import decontamination, mixing, sharding, tokens, toxicity
+from ledgerlake.llm import decontamination, mixing, quality, sharding, tokens, toxicity
 from ledgerlake.sources.tables import read_table
 
 
@@ -30,3 +30,7 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
