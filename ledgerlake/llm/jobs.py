@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import decontamination, mixing, quality, sharding, tokens, toxicity
+from ledgerlake.llm import decontamination, mixing, near_duplicates, quality, sharding, tokens, toxicity
 from ledgerlake.sources.tables import read_table
 
 
@@ -34,3 +34,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links on pairs of words, which also finds copies with scattered edits."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), n=2)
