@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, mixing, near_duplicates, quality, sharding, tokens, toxicity
+from ledgerlake.llm import decontamination, mixing, near_duplicates, passages, quality, sharding, tokens, toxicity
 from ledgerlake.sources.tables import read_table
 
 
@@ -39,3 +40,10 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links on pairs of words, which also finds copies with scattered edits."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), n=2)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document, as a digest instead of the text."""
+    return passages.without_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

@@ -117,3 +117,11 @@ def joined(w: Words) -> tuple[np.ndarray, np.ndarray]:
     out = w.data[source]
     out[at[1:] - 1] = 0x20
     return out, at
+
+
+def spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to each end, equal for equal values at any place."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(BASE, len(values))[: len(values)], out=total[1:])
+    back = _power(pow(BASE, -1, 2**64), len(values) + 1)
+    return mix((total[end] - total[start]) * back[start] + (end - start).astype(np.uint64))
