@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, mixing, near_duplicates, passages, quality, sharding, tokens, toxicity
+from ledgerlake.llm import decontamination, lines, mixing, near_duplicates, neighbours, passages, quality, sharding, tokens, toxicity
 from ledgerlake.sources.tables import read_table
 
 
@@ -47,3 +47,16 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return passages.without_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Every hundredth vector's nearest among all."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document, as a digest instead of the text."""
+    return lines.without_repeated_lines(read_table(spark, root, "documents")).select(
+        "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )

@@ -54,3 +54,8 @@ def sharded(docs: DataFrame, shards: int = 40, weights: Sequence[float] | None =
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
     placed = running(saved(rows, "shards"), "shard", part, ["doc_id", "size", "text_crc32"], F.lit(1), "slot")
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def sharded_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
+    """The documents with their own columns and ``shard``, which replaces a column of that name."""
+    return docs.withColumn("shard", shard_of(F.col("doc_id"), [1.0] * shards))
