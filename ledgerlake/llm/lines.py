@@ -1,9 +1,9 @@
 """Remove lines that nearly repeat an earlier line of any document.
 
 Works on distinct lines: their character shingles, the minima of hashes of those, and buckets of
-lines that agree in a band of minima. A bucket's lines are compared with its first one on their
-full sets; lines that this leaves apart are compared with the rest of the bucket. One line of each
-component of alike lines stays. Everything is a DataFrame operation.
+lines that agree in a band of minima. In each of a few turns, one line of every bucket is compared
+on full sets with the bucket's lines that it isn't connected with, so that work follows the number
+of lines and not of pairs. One line of each component stays. Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from ledgerlake.llm.storage import saved
 SHINGLE = r"(?s)(?=(.{1,9}))(?:[a-z]{1,8}|[^a-z\s\p{Punct}])"
 BANDS, ROWS = 8, 3  # a pair at 0.8 meets in 997 of 1000 cases
 PERCENT = 80
+TURNS = 3
 MASKS = [(i * 2654435769 + 40503) % 2**32 - 2**31 for i in range(1, BANDS * ROWS + 1)]
 
 
@@ -63,24 +64,26 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
     entries = signed.select("key", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
-    buckets = saved(entries.join(shared.select("band", "first"), "band"), "line-buckets")
+    shared = entries.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    buckets = saved(entries.join(shared.select("band"), "band"), "line-buckets")
     needed = buckets.select("key").distinct()
     sets = saved(
         lines.select("key", "line").join(needed, "key", "left_semi").dropDuplicates(["key"])
         .select("key", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-sets",
     )
-    links = saved(_alike(buckets.filter("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), sets), "line-links")
-
-    part = components(links)
-    placed = saved(
-        buckets.join(part, F.col("key") == F.col("node"), "left").select("band", "key", "first", F.coalesce("component", "key").alias("part")),
-        "line-parts",
-    )
-    main = placed.filter("key = first").select("band", F.col("part").alias("main"))
-    apart = placed.join(main, "band").filter("part <> main").select("band", F.col("key").alias("a"), F.col("part").alias("own"))
-    rest = apart.join(placed.filter("key <> first"), "band").filter("own <> part").select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
-    part = components(links.union(_alike(rest.distinct(), sets)))
+    placed, links = buckets.withColumn("part", F.col("key")), None
+    for turn in range(TURNS):
+        # one line of each bucket, another in each turn, against those that it isn't yet connected with
+        drawn = F.min_by(F.struct("key", "part"), F.xxhash64("key", "band", F.lit(turn)))
+        centres = placed.groupBy("band").agg(drawn.alias("centre"), F.min("part").alias("low"), F.max("part").alias("high"))
+        pairs = (
+            placed.join(centres.filter("low < high"), "band").filter("part <> centre.part")
+            .select(F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
+        )
+        found = saved(_alike(pairs, sets), "line-links")
+        links = found if links is None else links.union(found)
+        part = saved(components(links), "line-parts")
+        placed = buckets.join(part, F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("component", "key").alias("part"))
 
     # where each line is, whose component it belongs to, and the component's first place
     places = lines.select("key", "doc_id", "at").join(part, F.col("key") == F.col("node"), "left")

@@ -192,7 +192,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The third of ids whose CRC-32 leaves 1 when divided by 3 is held out: its labels are never
     read. The texts alone decide the score. Texts with null labels teach nothing; null and empty
-    texts get the score of a text that speaks for neither class. Repeated rows each keep a row.
+    texts get the score of a text that speaks for neither class. Without labels to calibrate with,
+    every score is a half. Repeated rows each keep a row.
     """
     remainder = F.crc32(F.col("doc_id").cast("string")) % 3
     taught = labels.select("doc_id", "toxic").dropna().filter(remainder != 1)
@@ -206,9 +207,12 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     strength = F.col("ratio") * F.sqrt("n_words")
     seen = scored.withColumn("strength", strength)
     rows = features.transform(seen.join(taught.filter(calibrates), "doc_id"))
+    held_out = F.coalesce(remainder == 1, F.lit(False)).alias("held_out")
+    if rows.isEmpty():
+        return scored.select("doc_id", held_out, F.lit(0.5).alias("score"), F.lit(0).alias("predicted"))
     model = LogisticRegression(labelCol="toxic", regParam=1e-5, maxIter=50).fit(rows)
     score = vector_to_array("probability")[1]
     return model.transform(features.transform(seen)).select(
-        "doc_id", F.coalesce(remainder == 1, F.lit(False)).alias("held_out"), score.alias("score"),
+        "doc_id", held_out, score.alias("score"),
         F.when(score >= 0.7, 1).otherwise(0).alias("predicted"),
     )
