@@ -198,7 +198,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     remainder = F.crc32(F.col("doc_id").cast("string")) % 3
     taught = labels.select("doc_id", "toxic").dropna().filter(remainder != 1)
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) == 0
-    labelled = docs.select("doc_id", "text").join(taught, "doc_id")
+    # labels grow with the documents, so the plan is the same for any size: both sides are dealt out by id
+    labelled = docs.select("doc_id", "text").join(taught.hint("merge"), "doc_id")
     runs = saved(run_counts(labelled.filter(~calibrates)), "run-counts")
     table = scoring_table(log_ratios(runs))
     scored = saved(compared(docs.select("doc_id", "text"), table), "likelihoods")
