@@ -153,9 +153,12 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_filings(spark: SparkSession, root: str) -> DataFrame:
     """Writes the clean and quarantine tables of the income lines and returns the quarantine."""
-    _, quarantine = quality.split_valid(read_table(spark, root, "itr_dre"), lake.run_dir(spark, "validated_itr_dre"))
-    raw_columns = read_table(spark, root, "itr_dre").columns
-    return spark.read.parquet(quarantine).select(*raw_columns, "reasons")
+    raw = read_table(spark, root, "itr_dre")
+    path = lake.run_dir(spark, "validated_itr_dre")
+    quality.split_valid(raw, path)
+    # the quarantine has no folder of its own if every line passes
+    stored = spark.read.schema(quality.validation_reasons(raw).schema.add("status", "string")).parquet(path)
+    return stored.filter("status = 'quarantine'").select(*raw.columns, "reasons")
 
 
 def account_coverage(spark: SparkSession, root: str) -> DataFrame:

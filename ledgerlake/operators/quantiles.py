@@ -1,13 +1,10 @@
 """Exact quantiles of groups of any size, without holding a large group in one task.
 
-``percentile`` keeps every distinct value of a group in one aggregation buffer, which is fine
-for small groups but not for a sector that may hold a third of all rows. ``group_quantiles``
-first measures the largest group. Up to ``in_task_limit`` values it uses ``percentile`` in one
-aggregate; beyond that the values are range-partitioned on (group, value), so a large group
-spreads over many partitions in order; each row's rank in its group is its position inside its
-partition plus the number of the group's values in earlier partitions; and only the rows at the
-ranks the quantiles need are kept and interpolated. The range-partitioned values are
-checkpointed once so every later step sees the same partitions. Both ways are exact.
+Equal values of a group are counted first, so a value that fills much of a group is one row. The
+distinct values are range-partitioned on (group, value); a value's first rank is the number of the
+group's values before it in its partition and in earlier ones. Only the values at the ranks that
+the quantiles need are kept and interpolated. The range-partitioned values are checkpointed once
+so that every later step sees the same partitions.
 """
 
 from __future__ import annotations
@@ -20,51 +17,35 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.lake import work_dir
 
 
-IN_TASK_LIMIT = 1_000_000
-
-
 def group_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    partitions: int | None = None,
-    in_task_limit: int = IN_TASK_LIMIT,
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str], partitions: int | None = None
 ) -> DataFrame:
     """Per group: ``rows`` and one double column per probability, interpolated linearly at
-    position p(n-1) of the group's sorted non-null values (the definition of ``percentile``)."""
+    position p(n-1) of the group's sorted non-null values (the definition of ``percentile``).
+    Rows with a null key belong to no group."""
     keys = list(keys)
-    values = df.select(*keys, F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_task_limit:
-        q = F.percentile("x", F.array(*[F.lit(float(p)) for p in probs]))
-        agg = values.groupBy(*keys).agg(F.count("*").alias("rows"), q.alias("q"))
-        return agg.select(*keys, "rows", *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
-    return _ranked_quantiles(values, keys, probs, names, partitions)
-
-
-def _ranked_quantiles(
-    values: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str], partitions: int | None
-) -> DataFrame:
-    spark = values.sparkSession
+    values = df.select(*keys, F.col(value).cast("double").alias("x")).dropna()
+    counted = values.groupBy(*keys, "x").agg(F.count("*").alias("copies"))
+    spark = df.sparkSession
     work_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_values = values.repartitionByRange(n_parts, *keys, "x").persist()
+    sorted_values = counted.repartitionByRange(n_parts, *keys, "x").persist()
     ordered = sorted_values.checkpoint()
     sorted_values.unpersist()
     tagged = ordered.withColumn("pid", F.spark_partition_id())
 
-    local = tagged.withColumn(
-        "local", F.row_number().over(Window.partitionBy("pid", *keys).orderBy("x")) - 1
-    )
-    per_part = tagged.groupBy(*keys, "pid").agg(F.count("*").alias("c"))
-    before = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    def earlier(column: str, within: list[str], order: str):
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    local = tagged.withColumn("local", earlier("copies", ["pid", *keys], "x"))
+    per_part = tagged.groupBy(*keys, "pid").agg(F.sum("copies").alias("c"))
     offsets = per_part.select(
-        *keys, "pid", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"),
-        F.sum("c").over(Window.partitionBy(*keys)).alias("n"),
+        *keys, "pid", earlier("c", keys, "pid").alias("offset"), F.sum("c").over(Window.partitionBy(*keys)).alias("n")
+    )
+    ranked = local.join(offsets.drop("n"), [*keys, "pid"]).select(
+        *keys, "x", "copies", (F.col("offset") + F.col("local")).alias("start")
     )
-    ranked = local.join(offsets, [*keys, "pid"]).select(*keys, "x", (F.col("offset") + F.col("local")).alias("rank"))
 
     sizes = offsets.select(*keys, "n").distinct()
     wanted = sizes.select(
@@ -74,7 +55,8 @@ def _ranked_quantiles(
     ).select(*keys, "n", F.col("w.q").alias("q"), (F.col("w.p") * (F.col("n") - 1)).alias("pos"))
     wanted = wanted.withColumn("lo", F.floor("pos").cast("bigint")).withColumn("hi", F.ceil("pos").cast("bigint"))
     needed = wanted.select(*keys, F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    picked = ranked.join(needed, [*keys, "rank"], "left_semi")
+    holds = (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("copies"))
+    picked = ranked.join(needed, keys).filter(holds).select(*keys, "rank", "x")
 
     lo_val = picked.select(*keys, F.col("rank").alias("lo"), F.col("x").alias("x_lo"))
     hi_val = picked.select(*keys, F.col("rank").alias("hi"), F.col("x").alias("x_hi"))

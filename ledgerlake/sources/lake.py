@@ -41,6 +41,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlake-")
     log.warning("spark.checkpoint.dir is unset; using the local folder %s", local)
     sc.setCheckpointDir(local)
@@ -137,15 +139,16 @@ def publish_layer(
     row per dataset and value of the first partition column with the rows now at the
     destination.
 
-    Each dataset is rewritten with dynamic partition overwrite: a rerun replaces partitions
-    instead of adding part files, and stale files inside a replaced partition go with it.
+    Each dataset replaces the one of its name: a rerun adds nothing, and partitions that the source
+    no longer has are gone from the destination too.
     """
     partition_by = list(partition_by)
     first = partition_by[0]
     summaries = []
     for name in list_datasets(spark, layer_path):
         src = spark.read.parquet(f"{layer_path.rstrip('/')}/{name}")
-        write_partitions(src, f"{dest.rstrip('/')}/{name}", partition_by)
+        write = src.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        write.parquet(f"{dest.rstrip('/')}/{name}")
         copied = spark.read.parquet(f"{dest.rstrip('/')}/{name}")
         summaries.append(
             copied.groupBy(first)

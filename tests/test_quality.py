@@ -96,7 +96,7 @@ def test_group_quantiles_split_a_hot_group(spark):
     # Made-up values: one group holds most rows and many ties, two small groups.
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)] + [("a", 1.0), ("b", 2.0), ("b", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    ranked = group_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), ("q1", "median", "q3"), partitions=7, in_task_limit=0)
+    ranked = group_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), ("q1", "median", "q3"), partitions=7)
     got = {r.g: r for r in ranked.collect()}
     expected = {
         r.g: r
@@ -112,3 +112,15 @@ def test_group_quantiles_split_a_hot_group(spark):
         assert got[g].rows == e.rows
         for c in ("q1", "median", "q3"):
             assert abs(got[g][c] - e[c]) <= 1e-9 * max(1.0, abs(e[c]))
+
+
+def test_validation_without_failing_lines_returns_no_rows(spark, small, scratch):
+    import uuid
+
+    from ledgerlake import jobs
+
+    root = f"{scratch}/all-valid-{uuid.uuid4().hex[:6]}"
+    raw = spark.read.parquet(f"{small}/itr_dre.parquet")
+    valid = raw.join(quality.failing_lines(raw).select("CNPJ_CIA").distinct(), "CNPJ_CIA", "left_anti").select(*raw.columns)
+    valid.write.parquet(f"{root}/itr_dre.parquet")
+    assert jobs.validate_filings(spark, root).count() == 0
