@@ -1,93 +1,68 @@
 """Remove lines that nearly repeat an earlier line of any document.
 
-Works on distinct lines: their character shingles, the minima of hashes of those, and buckets of
-lines that agree in a band of minima. In each of a few turns, one line of every bucket is compared
-on full sets with the bucket's lines that it isn't connected with, so that work follows the number
-of lines and not of pairs. One line of each component stays. Everything is a DataFrame operation.
+Works on distinct lines: MinHash signatures of their character shingles, bands of minima that bring
+likely copies together, a comparison of full sets, and the connected components of what it
+confirms. One line of each component stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.components import components
+from ledgerlake.llm import text
+from ledgerlake.llm.near_duplicates import distinct_by_text, groups
 from ledgerlake.llm.storage import saved
 
-# Nine characters from each word's start, and again after each eight letters of a longer word, so
-# that every character of a word is in a shingle. Other signs than ASCII letters start one each.
-SHINGLE = r"(?s)(?=(.{1,9}))(?:[a-z]{1,8}|[^a-z\s\p{Punct}])"
-BANDS, ROWS = 8, 3  # a pair at 0.8 meets in 997 of 1000 cases
-PERCENT = 80
-TURNS = 3
-MASKS = [(i * 2654435769 + 40503) % 2**32 - 2**31 for i in range(1, BANDS * ROWS + 1)]
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank: its document, its position, its text in lower case without
-    outer blanks, and that text's hash."""
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return (
-        lines.withColumn("line", F.trim(F.lower("line"))).filter("line <> ''").withColumn("key", F.xxhash64("line"))
-    )
-
-
-def shingles(line: Column) -> Column:
-    """A line's character shingles; the line itself if it has only punctuation."""
-    found = F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(line))
-
-
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of lines whose sets are alike enough."""
-    left, right = (sets.select(F.col("key").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("a_set", "b_set")))
-    union = F.size("a_set") + F.size("b_set") - F.col("shared")
-    return both.filter(100 * F.col("shared") >= PERCENT * union).select("a", "b")
+WIDTH = 9  # bytes of a shingle
+STEP = 8  # letters of a word from one shingle to the next
+BANDS, ROWS = 16, 4  # a pair at 0.8 meets in no band once in 4,600 times
+LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyz"])
+STARTS = ~text.NOT_ALNUM & ~np.isin(np.arange(256), np.arange(0x80, 0xC0))
+
+
+def character_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles of ``WIDTH`` bytes from each word's start and again after each ``STEP`` letters, so
+    that every letter is in one. Digits and characters beyond ASCII start one each. A line
+    with only punctuation is its own shingle."""
+    for start, end, data, offsets in text.slices(column):
+        letter = LETTER[data]
+        opens = letter.copy()
+        opens[1:] &= ~letter[:-1]
+        firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
+        opens[firsts] = letter[firsts]
+        at = np.arange(len(data))
+        within = at - np.maximum.accumulate(np.where(opens, at, 0))
+        begin = np.flatnonzero(STARTS[data] & (~letter | (within % STEP == 0)))
+        owner = np.searchsorted(offsets, begin, "right") - 1
+        bare = np.flatnonzero((np.bincount(owner, minlength=end - start) == 0) & (np.diff(offsets) > 0))
+        stop = np.concatenate([np.minimum(begin + WIDTH, offsets[owner + 1]), offsets[bare + 1]])
+        value = text.spans(data.astype(np.uint64) + np.uint64(1), np.concatenate([begin, offsets[bare]]), stop)
+        yield distinct_by_text(value, np.concatenate([owner, bare]), end - start)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``n_removed`` and ``text``, what is left of it.
 
-    Lines are alike if at least ``PERCENT`` percent of the distinct shingles of either are in both;
+    Lines are alike if at least 80 percent of the distinct shingles that either has are in both;
     case and outer blanks don't matter. Of lines that likeness connects, the first one in the
     document with the smallest id stays. Blank lines stay. A null text has no lines and stays null.
     Rows with equal ids count as one document's; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = _lines(docs)
-    hashed = lines.select("key", F.explode(shingles(F.col("line"))).alias("shingle"))
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(mask).cast("int"))).alias(f"m{i}") for i, mask in enumerate(MASKS)]
-    bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    signed = saved(
-        hashed.select("key", F.hash("shingle").alias("h")).groupBy("key").agg(*minima).select("key", bands.alias("bands")), "signatures"
-    )
-
-    entries = signed.select("key", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    buckets = saved(entries.join(shared.select("band"), "band"), "line-buckets")
-    needed = buckets.select("key").distinct()
-    sets = saved(
-        lines.select("key", "line").join(needed, "key", "left_semi").dropDuplicates(["key"])
-        .select("key", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-sets",
-    )
-    placed, links = buckets.withColumn("part", F.col("key")), None
-    for turn in range(TURNS):
-        # one line of each bucket, another in each turn, against those that it isn't yet connected with
-        drawn = F.min_by(F.struct("key", "part"), F.xxhash64("key", "band", F.lit(turn)))
-        centres = placed.groupBy("band").agg(drawn.alias("centre"), F.min("part").alias("low"), F.max("part").alias("high"))
-        pairs = (
-            placed.join(centres.filter("low < high"), "band").filter("part <> centre.part")
-            .select(F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
-        )
-        found = saved(_alike(pairs, sets), "line-links")
-        links = found if links is None else links.union(found)
-        part = saved(components(links), "line-parts")
-        placed = buckets.join(part, F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("component", "key").alias("part"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.withColumn("line", F.trim(F.lower("line"))).filter("line <> ''").withColumn("key", F.xxhash64("line"))
+    distinct = saved(lines.select(F.col("key").alias("doc_id"), F.col("line").alias("text")).distinct(), "distinct-lines")
+    alike = groups(distinct, character_shingles, BANDS, ROWS)
+    alike = saved(alike.filter("doc_id <> component_id").select(F.col("doc_id").alias("key"), "component_id"), "line-parts")
 
     # where each line is, whose component it belongs to, and the component's first place
-    places = lines.select("key", "doc_id", "at").join(part, F.col("key") == F.col("node"), "left")
-    places = saved(places.select(F.coalesce("component", "key").alias("part"), "doc_id", "at"), "places")
+    places = lines.select("key", "doc_id", "at").join(alike, "key", "left")
+    places = saved(places.select(F.coalesce("component_id", "key").alias("part"), "doc_id", "at"), "places")
     kept = places.groupBy("part").agg(F.min(F.struct("doc_id", "at")).alias("kept"), F.count("*").alias("n")).filter("n > 1")
     removed = (
         places.join(kept, "part").filter(F.struct("doc_id", "at") != F.col("kept"))

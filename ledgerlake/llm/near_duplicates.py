@@ -8,7 +8,9 @@ link between components is missed and no bucket's pairs are ever listed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,26 @@ from ledgerlake.llm.components import components
 from ledgerlake.llm.storage import saved
 
 BANDS, ROWS = 32, 5  # a pair at 0.8 meets in no band once in 300,000 times
-LIKELY = 100  # of 160 minima; a pair at 0.8 agrees in fewer once in ten million times
 PERCENT = 80
 BLOCK = 4000  # documents of a group that a task compares with as many others
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _draw.integers(0, 2**63, BANDS * ROWS, np.uint64)
+# Yields, per slice of texts, the hashes of each text's distinct shingles and where each text's begin.
+Shingler = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per slice of texts: the hashes of each text's distinct shingles of ``n`` words, ascending,
-    and where each text's begin. A text of fewer words has all of them as its one shingle."""
+def distinct_by_text(value: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values that each text owns, ascending, and where each text's begin."""
+    order = np.lexsort((value, owner))
+    value, owner = value[order], owner[order]
+    new = np.ones(len(value), bool)
+    new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+    return value[new], np.searchsorted(owner[new], np.arange(texts + 1))
+
+
+def word_shingles(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles of ``n`` words. A text of fewer words has all of them as its one shingle."""
     for start, end, data, offsets in text.slices(column):
         words = text.words(text.LOWER[data], offsets)
         hashes = text.hashes(words)
@@ -44,35 +55,30 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.ndar
                 within &= many[doc[: len(runs)]] == size
             value.append(runs[within] + np.uint64(size))
             owner.append(doc[: len(runs)][within])
-        value, owner = np.concatenate(value), np.concatenate(owner)
-        order = np.lexsort((value, owner))
-        value, owner = value[order], owner[order]
-        new = np.ones(len(value), bool)
-        new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-        yield value[new], np.searchsorted(owner[new], np.arange(end - start + 1))
+        yield distinct_by_text(np.concatenate(value), np.concatenate(owner), end - start)
 
 
-def _sketches(docs: DataFrame, n: int) -> DataFrame:
+def _sketches(docs: DataFrame, shingles: Shingler, bands: int, rows: int) -> DataFrame:
     """Per document: the size of its set, two sums that tell sets apart, the keys of its bands and
     its minima, cut to a byte each."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for values, first in shingle_sets(batch.column(1), n):
+            for values, first in shingles(batch.column(1)):
                 size = np.diff(first)
                 full = np.flatnonzero(size)
-                minima = np.zeros((len(size), BANDS * ROWS), np.uint64)
+                minima = np.zeros((len(size), bands * rows), np.uint64)
                 sums = np.zeros((2, len(size)), np.uint64)
                 if len(full):
                     begin = first[full]
-                    for i in range(BANDS * ROWS):
+                    for i in range(bands * rows):
                         minima[full, i] = np.minimum.reduceat((values * FACTORS[i] + TERMS[i]) >> np.uint64(32), begin)
                     sums[0, full] = np.add.reduceat(text.mix(values), begin)
                     sums[1, full] = np.add.reduceat(text.mix(values ^ TERMS[0]), begin)
-                keys = np.full((len(size), BANDS), 1, np.uint64) * np.arange(1, BANDS + 1, dtype=np.uint64)
-                for i in range(ROWS):
-                    keys = text.mix(keys * np.uint64(text.BASE) + minima[:, i::ROWS])
+                keys = np.full((len(size), bands), 1, np.uint64) * np.arange(1, bands + 1, dtype=np.uint64)
+                for i in range(rows):
+                    keys = text.mix(keys * np.uint64(text.BASE) + minima[:, i::rows])
                 lists = lambda x, kind: pa.ListArray.from_arrays(
                     pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(x.ravel().astype(kind))
                 )
@@ -88,11 +94,11 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, n: int) -> DataFrame:
+def _sets(docs: DataFrame, shingles: Shingler) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for values, first in shingle_sets(batch.column(1), n):
+            for values, first in shingles(batch.column(1)):
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lists)), lists], ["doc_id", "shingles"])
                 at += len(lists)
@@ -165,16 +171,14 @@ def _agreement(x: str, y: str) -> Column:
     return F.aggregate(same, F.lit(0), lambda n, v: n + v)
 
 
-def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Words are runs of other characters than white space, A-Z in lower case. Two documents are
-    linked if at least ``PERCENT`` percent of the distinct ``n``-word shingles that either has are
-    in both. ``component_id`` is the smallest id that links reach; the document with that id
-    is ``kept``. Null and empty texts have no shingles and no links. ``doc_id`` must be unique for
-    ``kept`` to name one row; repeated rows fall into one component. Other columns are ignored.
-    """
-    sketches = saved(_sketches(docs, n), "sketches")
+def groups(docs: DataFrame, shingles: Shingler, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
+    reach. Two documents are linked if at least ``PERCENT`` percent of the distinct shingles that
+    either has are in both; those that agree in all ``rows`` minima of one of ``bands`` are found."""
+    sketches = saved(_sketches(docs, shingles, bands, rows), "sketches")
+    # a pair at the threshold agrees in fewer minima once in ten million times
+    many, share = bands * rows, PERCENT / 100
+    agreeing = int(many * share - 5.5 * sqrt(many * share * (1 - share)))
     full = sketches.filter("n_shingles > 0")
     same_set = ["n_shingles", "sum1", "sum2"]
     leaders = full.groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
@@ -189,13 +193,13 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     shared = entries.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), random.alias("drawn")).filter("n > 1")
     buckets = saved(entries.join(shared.drop("n"), "band"), "buckets")
     needed = buckets.select("doc_id").distinct()
-    sets = saved(_sets(docs.join(needed, "doc_id", "left_semi"), n).dropDuplicates(["doc_id"]), "sets")
+    sets = saved(_sets(docs.join(needed, "doc_id", "left_semi"), shingles).dropDuplicates(["doc_id"]), "sets")
 
     minima = leading.select("doc_id", "minima")
     pairs = buckets.select("doc_id", F.explode(F.array("first", "drawn")).alias("key")).filter("doc_id <> key").distinct()
     likely = (
         pairs.join(minima, "doc_id").join(minima.select(F.col("doc_id").alias("key"), F.col("minima").alias("other")), "key")
-        .select("doc_id", "key", _agreement("minima", "other").alias("agree")).filter(F.col("agree") >= LIKELY)
+        .select("doc_id", "key", _agreement("minima", "other").alias("agree")).filter(F.col("agree") >= agreeing)
     )
     chosen = saved(
         likely.groupBy("doc_id").agg(F.min("key").alias("first"), F.max_by("key", "agree").alias("best"))
@@ -223,9 +227,19 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
         *same_set, F.coalesce("component", "leader").alias("component_id")
     )
     whole = sketches.select("doc_id", *same_set).join(leaders, same_set, "left")
-    return whole.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id")
-    )
+    return whole.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Words are runs of other characters than white space, A-Z in lower case. Two documents are
+    linked if at least ``PERCENT`` percent of the distinct ``n``-word shingles that either has are
+    in both. ``component_id`` is the smallest id that links reach; the document with that id
+    is ``kept``. Null and empty texts have no shingles and no links. ``doc_id`` must be unique for
+    ``kept`` to name one row; repeated rows fall into one component. Other columns are ignored.
+    """
+    return groups(docs, partial(word_shingles, n=n)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def distinct_documents(docs: DataFrame, n: int = 5) -> DataFrame:
