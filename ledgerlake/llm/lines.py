@@ -20,7 +20,7 @@ from ledgerlake.llm.storage import saved
 
 WIDTH = 9  # bytes of a shingle
 STEP = 8  # letters of a word from one shingle to the next
-BANDS, ROWS = 16, 4  # a pair at 0.8 meets in no band once in 4,600 times
+BANDS, ROWS = 12, 4  # a pair at 0.8 meets in 998 of 1000 cases
 LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyz"])
 STARTS = ~text.NOT_ALNUM & ~np.isin(np.arange(256), np.arange(0x80, 0xC0))
 

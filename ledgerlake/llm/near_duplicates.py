@@ -58,9 +58,9 @@ def word_shingles(column: pa.Array, n: int) -> Iterator[tuple[np.ndarray, np.nda
         yield distinct_by_text(np.concatenate(value), np.concatenate(owner), end - start)
 
 
-def _sketches(docs: DataFrame, shingles: Shingler, bands: int, rows: int) -> DataFrame:
-    """Per document: the size of its set, two sums that tell sets apart, the keys of its bands and
-    its minima, cut to a byte each."""
+def _sketches(docs: DataFrame, shingles: Shingler, many: int) -> DataFrame:
+    """Per document: the size of its set, two sums that tell sets apart, and its minima, cut to two
+    bytes each."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,29 +68,25 @@ def _sketches(docs: DataFrame, shingles: Shingler, bands: int, rows: int) -> Dat
             for values, first in shingles(batch.column(1)):
                 size = np.diff(first)
                 full = np.flatnonzero(size)
-                minima = np.zeros((len(size), bands * rows), np.uint64)
+                minima = np.zeros((len(size), many), np.uint64)
                 sums = np.zeros((2, len(size)), np.uint64)
                 if len(full):
                     begin = first[full]
-                    for i in range(bands * rows):
+                    for i in range(many):
                         minima[full, i] = np.minimum.reduceat((values * FACTORS[i] + TERMS[i]) >> np.uint64(32), begin)
                     sums[0, full] = np.add.reduceat(text.mix(values), begin)
                     sums[1, full] = np.add.reduceat(text.mix(values ^ TERMS[0]), begin)
-                keys = np.full((len(size), bands), 1, np.uint64) * np.arange(1, bands + 1, dtype=np.uint64)
-                for i in range(rows):
-                    keys = text.mix(keys * np.uint64(text.BASE) + minima[:, i::rows])
-                lists = lambda x, kind: pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(x.ravel().astype(kind))
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.arange(0, minima.size + 1, minima.shape[1]), pa.int32()), pa.array(minima.ravel().astype(np.int16))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(size)), pa.array(size), *[pa.array(x.view(np.int64)) for x in sums],
-                     lists(keys.view(np.int64), np.int64), lists((minima & np.uint64(127)), np.int8)],
-                    ["doc_id", "n_shingles", "sum1", "sum2", "bands", "minima"],
+                    [batch.column(0).slice(at, len(size)), pa.array(size), *[pa.array(x.view(np.int64)) for x in sums], lists],
+                    ["doc_id", "n_shingles", "sum1", "sum2", "minima"],
                 )
                 at += len(size)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, minima array<tinyint>"
+        sketch, "doc_id long, n_shingles long, sum1 long, sum2 long, minima array<smallint>"
     )
 
 
@@ -175,23 +171,26 @@ def groups(docs: DataFrame, shingles: Shingler, bands: int = BANDS, rows: int =
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
     reach. Two documents are linked if at least ``PERCENT`` percent of the distinct shingles that
     either has are in both; those that agree in all ``rows`` minima of one of ``bands`` are found."""
-    sketches = saved(_sketches(docs, shingles, bands, rows), "sketches")
-    # a pair at the threshold agrees in fewer minima once in ten million times
     many, share = bands * rows, PERCENT / 100
+    sketches = saved(_sketches(docs, shingles, many), "sketches")
+    # a pair at the threshold agrees in fewer minima once in ten million times
     agreeing = int(many * share - 5.5 * sqrt(many * share * (1 - share)))
     full = sketches.filter("n_shingles > 0")
     same_set = ["n_shingles", "sum1", "sum2"]
     leaders = full.groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
     leading = saved(
         full.join(leaders.select("leader").distinct(), F.col("doc_id") == F.col("leader"), "left_semi")
-        .select("doc_id", "bands", "minima").dropDuplicates(["doc_id"]), "leading",
+        .select("doc_id", "minima").dropDuplicates(["doc_id"]), "leading",
     )
 
-    entries = leading.select("doc_id", F.explode("bands").alias("band"))
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("minima", b * rows + 1, rows)))
+    entries = leading.select("doc_id", F.explode(keys).alias("band"))
+    shared = entries.groupBy("band").count().filter("count > 1").select("band")
+    together = saved(entries.join(shared, "band"), "together")
     # of each bucket, its first document and one drawn at random are compared with the others
     random = F.min_by("doc_id", F.xxhash64("doc_id", "band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), random.alias("drawn")).filter("n > 1")
-    buckets = saved(entries.join(shared.drop("n"), "band"), "buckets")
+    centres = together.groupBy("band").agg(F.min("doc_id").alias("first"), random.alias("drawn"))
+    buckets = saved(together.join(centres, "band"), "buckets")
     needed = buckets.select("doc_id").distinct()
     sets = saved(_sets(docs.join(needed, "doc_id", "left_semi"), shingles).dropDuplicates(["doc_id"]), "sets")
 
