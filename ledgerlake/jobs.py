@@ -49,7 +49,9 @@ def statement_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_sheet_identity(spark: SparkSession, root: str) -> DataFrame:
-    return statements.balance_sheet_identity(balance_assets(spark, root), balance_liabilities(spark, root))
+    assets = statements.build_statement(read_table(spark, root, "itr_bpa"), statements.ASSETS, fill=None)
+    liabilities = statements.build_statement(read_table(spark, root, "itr_bpp"), statements.LIABILITIES, fill=None)
+    return statements.balance_sheet_identity(assets, liabilities)
 
 
 def fourth_quarter_income(spark: SparkSession, root: str) -> DataFrame:

@@ -181,7 +181,8 @@ def fourth_quarter_income(quarterly_raw: DataFrame, yearly_raw: DataFrame) -> Da
 
     Each side is first reduced to one row per tax id and fiscal year (the year the period
     ends; the largest amount over names and filings), then the two are joined on that key,
-    so a company needs both filings of a year to get a row. Both sides are aggregates on the
+    so a company needs both filings of a year to get a row. An account that either side lacks
+    is null, since its difference isn't known. Both sides are aggregates on the
     same key, so the join adds no shuffle of raw lines.
     """
     key = ["id_cnpj", "dt_year"]
@@ -194,8 +195,8 @@ def fourth_quarter_income(quarterly_raw: DataFrame, yearly_raw: DataFrame) -> Da
             .agg(*[F.max(a).alias(f"{tag}_{a}") for a in INCOME.amounts])
         )
 
-    year = per_year(build_statement(yearly_raw, YEARLY_INCOME), "y")
-    nine = per_year(build_statement(quarterly_raw, NINE_MONTHS_INCOME), "n")
+    year = per_year(build_statement(yearly_raw, YEARLY_INCOME, fill=None), "y")
+    nine = per_year(build_statement(quarterly_raw, NINE_MONTHS_INCOME, fill=None), "n")
     return year.join(nine, key).select(
         *key,
         F.lit(4).alias("dt_quarter"),
@@ -207,7 +208,8 @@ def balance_sheet_identity(assets: DataFrame, liabilities: DataFrame, tolerance:
     """Check of the accounting identity per company and quarter: total assets against total
     liabilities and equity, their difference, and ``balanced`` when it is within
     ``tolerance`` in absolute value. Each side is first reduced to one row per tax id, year and
-    quarter (the largest total), and only keys present on both sides are compared."""
+    quarter (the largest total), and only keys present on both sides are compared. With a total
+    missing (null, not 0), the difference and ``balanced`` are null."""
     key = ["id_cnpj", "dt_year", "dt_quarter"]
 
     def per_quarter(df: DataFrame, column: str) -> DataFrame:
@@ -266,11 +268,12 @@ def _sql_months(start: str, end: str) -> str:
     )
 
 
-def statement_sql(table: str, spec: StatementSpec, latest_version: bool = False) -> str:
-    """DuckDB text of a wide statement over a view named ``table``, used to check the Spark plan."""
+def statement_sql(table: str, spec: StatementSpec, latest_version: bool = False, absent: str = "0") -> str:
+    """DuckDB text of a wide statement over a view named ``table``, used to check the Spark plan.
+    ``absent`` is the value of an account without lines."""
     codes = ", ".join(f"'{c}'" for c, _ in spec.chart)
     cells = ",\n       ".join(
-        f"CAST(coalesce(max(CASE WHEN code = '{c}' THEN v END), 0) AS DECIMAL(18,2)) AS {n}" for c, n in spec.chart
+        f"CAST(coalesce(max(CASE WHEN code = '{c}' THEN v END), {absent}) AS DECIMAL(18,2)) AS {n}" for c, n in spec.chart
     )
     latest = (
         f" AND VERSAO = (SELECT max(t.VERSAO) FROM {table} t"
@@ -358,8 +361,8 @@ def _fourth_quarter_sql() -> str:
 
     diffs = ", ".join(f"y_{a} - n_{a} AS {a}" for a in INCOME.amounts)
     return (
-        f"WITH y AS ({per_year(statement_sql('dfp_dre', YEARLY_INCOME), 'y')}), "
-        f"n AS ({per_year(statement_sql('itr_dre', NINE_MONTHS_INCOME), 'n')}) "
+        f"WITH y AS ({per_year(statement_sql('dfp_dre', YEARLY_INCOME, absent='NULL'), 'y')}), "
+        f"n AS ({per_year(statement_sql('itr_dre', NINE_MONTHS_INCOME, absent='NULL'), 'n')}) "
         f"SELECT id_cnpj, dt_year, 4 AS dt_quarter, {diffs} FROM y JOIN n USING (id_cnpj, dt_year)"
     )
 
@@ -368,9 +371,11 @@ FOURTH_QUARTER_INCOME_SQL = _fourth_quarter_sql()
 
 BALANCE_SHEET_IDENTITY_SQL = f"""
 WITH a AS (SELECT id_cnpj, dt_year, dt_quarter, max(amt_total_assets) AS amt_total_assets
-           FROM ({BALANCE_ASSETS_SQL}) WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3),
+           FROM ({statement_sql('itr_bpa', ASSETS, absent='NULL')})
+           WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3),
      l AS (SELECT id_cnpj, dt_year, dt_quarter, max(amt_liabilities_and_equity) AS amt_liabilities_and_equity
-           FROM ({BALANCE_LIABILITIES_SQL}) WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3)
+           FROM ({statement_sql('itr_bpp', LIABILITIES, absent='NULL')})
+           WHERE dt_year IS NOT NULL AND dt_quarter IS NOT NULL GROUP BY 1, 2, 3)
 SELECT id_cnpj, dt_year, dt_quarter, amt_total_assets, amt_liabilities_and_equity,
        amt_total_assets - amt_liabilities_and_equity AS amt_difference,
        abs(amt_total_assets - amt_liabilities_and_equity) <= 1.00 AS balanced

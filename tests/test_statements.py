@@ -74,3 +74,12 @@ def test_statement_plan_has_one_exchange_and_no_python(spark, small, name):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
     assert "PushedFilters: [IsNotNull(ORDEM_EXERC), EqualTo(ORDEM_EXERC,ÚLTIMO), In(CD_CONTA" in plan
+
+
+def test_missing_totals_and_amounts_stay_unknown(spark):
+    key = "id_cnpj string, dt_year int, dt_quarter int"
+    # made-up totals: one company balances, the other's liabilities are missing
+    assets = spark.createDataFrame([("a", 2020, 1, 5), ("b", 2020, 1, 7)], f"{key}, amt_total_assets int")
+    liabilities = spark.createDataFrame([("a", 2020, 1, 5), ("b", 2020, 1, None)], f"{key}, amt_liabilities_and_equity int")
+    got = {r.id_cnpj: (r.amt_difference, r.balanced) for r in statements.balance_sheet_identity(assets, liabilities).collect()}
+    assert got == {"a": (0, True), "b": (None, None)}
