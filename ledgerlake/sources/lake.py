@@ -2,8 +2,8 @@
 
 Layout: ``{root}/{layer}/{dataset}/{partition=value}/part-*.parquet``. The raw layer is
 partitioned by ``file_year`` and ``extracted_on`` under one dataset per statement; wide tables
-by ``dt_year``. Writers overwrite only the partitions they deliver (dynamic partition
-overwrite), so a same-day rerun replaces its own partition and leaves the others untouched.
+by ``file_year``, the unit that deliveries replace. Writers overwrite only the partitions they
+deliver, so a same-day rerun replaces its own partition and leaves the others untouched.
 
 Scratch and artifact locations come from the session's ``spark.checkpoint.dir``, which on a
 cluster names a shared folder every executor can reach.
@@ -12,12 +12,11 @@ cluster names a shared folder every executor can reach.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -69,15 +68,29 @@ def dataset_path(root: str, layer: str, dataset: str) -> str:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; every other partition stays."""
+    """Overwrite only the partitions present in ``df``; every other partition stays. Rows are first
+    brought together by partition, so that each gets few files; Spark splits large ones."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
+def replace_years(df: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Replace the ``file_year`` partitions of all ``years`` with the rows of ``df``. A year for which
+    ``df`` has no rows ends up empty; other years stay."""
+    written = Observation()
+    found = [F.count_if(F.col("file_year") == year).alias(str(year)) for year in years]
+    write_partitions(df.observe(written, F.count("*").alias("rows"), *found), path, ["file_year"])
+    rows = written.get
+    for year in years:
+        if not rows.get(str(year)):
+            df.limit(0).drop("file_year").write.mode("overwrite").parquet(f"{path}/file_year={year}")
+
+
 def land_raw(rows: DataFrame, root: str, statement: str) -> None:
     """Store typed filing rows unchanged in the raw layer, partitioned by file year and
     extraction day. Repeated rows are kept; landing the same day again replaces that day."""
@@ -111,11 +124,6 @@ def snapshot_summary(spark: SparkSession, root: str, statement: str) -> DataFram
     )
 
 
-def write_layer(df: DataFrame, root: str, dataset: str, partition_by: str = "dt_year") -> None:
-    """Write a wide table to the pre-processed layer, replacing only the partitions present."""
-    write_partitions(df, dataset_path(root, PRE_PROCESSED, dataset), [partition_by])
-
-
 def list_datasets(spark: SparkSession, layer_path: str) -> list[str]:
     """Names of the datasets (sub-folders) in a layer folder; loose files are not datasets."""
     jvm = spark.sparkContext._jvm
@@ -171,8 +179,3 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an exported CSV back with its schema, so ids keep leading zeros and decimals scale."""
     return spark.read.option("header", True).schema(schema).csv(path)
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

@@ -53,7 +53,7 @@ def test_preprocess_replaces_chosen_years_and_rejects_unknown(spark, small, scra
     files = _files(f"{root}/pre_processed/itr_dre")
     again = sorted(ingest.preprocess_statement(spark, root, "itr_dre", years=[2019]).collect())
     assert first == again
-    untouched = [f for f in files if "dt_year=2019" not in f]
+    untouched = [f for f in files if "file_year=2019" not in f]
     assert all(os.path.exists(f) for f in untouched)
     with pytest.raises(ValueError):
         ingest.preprocess_statement(spark, root, "itr_xyz")
@@ -67,4 +67,39 @@ def test_refresh_equals_latest_extraction_per_year(spark, odd, scratch):
 
     expected = income_statement(lake.read_latest_snapshot(raw))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert dt.date is not None
+
+
+def test_a_delivered_year_without_current_lines_ends_up_empty(spark, small, scratch):
+    raw = read_table(spark, small, "itr_dre").filter("file_year IN (2018, 2019)")
+    first = raw.withColumn("extracted_on", F.lit(dt.date(2020, 1, 1)))
+    # Made up for the test: a later delivery of 2019 that has only previous-period lines.
+    later = raw.filter("file_year = 2019").withColumns(
+        {"extracted_on": F.lit(dt.date(2020, 2, 1)), "ORDEM_EXERC": F.lit("PENÚLTIMO")}
+    )
+    table = f"{scratch}/emptied-{uuid.uuid4().hex[:6]}"
+    years = {r.dt_year for r in ingest.refresh_statement_years(spark, first.union(later), table).collect()}
+    assert years == {2018}
+    root = f"{scratch}/emptied-lake-{uuid.uuid4().hex[:6]}"
+    for rows in (first, later):
+        lake.land_raw(rows, root, "itr_dre")
+        counts = ingest.preprocess_statement(spark, root, "itr_dre").collect()
+    assert {r.dt_year for r in counts} == {2018}
+
+
+def test_rows_without_a_reference_year_survive_a_rebuild_of_one_year(spark, small, scratch):
+    # Made up for the test: some reference dates that do not parse, in two file years.
+    raw = read_table(spark, small, "itr_dre").filter("file_year IN (2018, 2019)")
+    raw = raw.withColumn("DT_REFER", F.when(F.month("DT_REFER") == 3, "unknown").otherwise(F.col("DT_REFER")))
+    root = f"{scratch}/yearless-{uuid.uuid4().hex[:6]}"
+    lake.land_raw(raw, root, "itr_dre")
+    before = {r.dt_year: r.rows for r in ingest.preprocess_statement(spark, root, "itr_dre").collect()}
+    after = {r.dt_year: r.rows for r in ingest.preprocess_statement(spark, root, "itr_dre", [2019]).collect()}
+    assert before == after and before[None] > 0
+
+
+def test_publishing_removes_partitions_that_the_source_lacks(spark, small, scratch):
+    base = f"{scratch}/publish-{uuid.uuid4().hex[:6]}"
+    rows = read_table(spark, small, "itr_bpa")
+    rows.filter("file_year = 2012").write.partitionBy("file_year").parquet(f"{base}/to/itr_bpa")
+    rows.filter("file_year = 2015").write.partitionBy("file_year").parquet(f"{base}/from/itr_bpa")
+    assert {r.file_year for r in lake.publish_layer(spark, f"{base}/from", f"{base}/to").collect()} == {2015}

@@ -79,3 +79,21 @@ def test_command_line_runs_a_job(spark, small, scratch):
     out = os.path.join(scratch, "cli-income")
     assert main(["income_statement", small, out, "--partition-by", "dt_year"]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_nested_members_keep_their_names(spark, scratch):
+    import os
+    import uuid
+    import zipfile
+
+    from ledgerlake.sources.files import expand_archives
+
+    # Made up for the test: two members of one base name, one with a quoted line break.
+    landing = f"{scratch}/nested-{uuid.uuid4().hex[:6]}"
+    os.makedirs(landing)
+    with zipfile.ZipFile(f"{landing}/a.zip", "w") as archive:
+        archive.writestr("x.csv", "h\n1\n")
+        archive.writestr("sub/x.csv", 'h\n"1\n2"\n3\n')
+    report = expand_archives(spark, landing, ["x.csv"])
+    assert {(r.member, r.lines) for r in report.collect()} == {("x.csv", 1), ("sub/x.csv", 2)}
+    assert open(f"{landing}/sub/x.csv").read() != open(f"{landing}/x.csv").read()
