@@ -38,12 +38,6 @@ def period_months(start: Column | str, end: Column | str) -> Column:
     return F.round(F.months_between(col_or_name(end), col_or_name(start)), 0).cast("int")
 
 
-def year_quarter(c: Column | str) -> tuple[Column, Column]:
-    """Calendar year and quarter of a date."""
-    c = col_or_name(c)
-    return F.year(c), F.quarter(c)
-
-
 def quarter_index_date(c: Column | str) -> Column:
     """Income-statement period date: the year of ``c`` with its quarter number used as the month.
 
@@ -112,7 +106,3 @@ def strip_non_ascii(c: Column | str) -> Column:
 def rescale(c: Column | str, unit: float | int) -> Column:
     """An amount in a chosen unit (1000 for thousands), as a double."""
     return col_or_name(c).cast("double") / F.lit(float(unit))
-
-
-def code_as_string(c: Column | str) -> Column:
-    return col_or_name(c).cast("string")

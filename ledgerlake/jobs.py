@@ -1,7 +1,7 @@
 """Jobs over a folder of filing tables: each takes ``(spark, root)`` and returns a DataFrame.
 
 ``root`` holds one Parquet dataset per table (``itr_dre``, ``itr_bpa``, ``itr_bpp``,
-``dfp_dre``, ``itr_dfc_mi``, ``company_registry``, ``account_codes``). These functions only
+``itr_dre_ind``, ``itr_dfc_mi``, ``dfp_dre``, ``dfp_bpa``, ``dfp_bpp``, ``company_registry``, ``account_codes``). These functions only
 wire tables to the transforms in ``ledgerlake.plans``; all logic lives there.
 """
 
@@ -54,6 +54,14 @@ def balance_sheet_identity(spark: SparkSession, root: str) -> DataFrame:
     return statements.balance_sheet_identity(assets, liabilities)
 
 
+def yearly_balance_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return statements.yearly_balance_sheets(read_table(spark, root, "dfp_bpa"), read_table(spark, root, "dfp_bpp"))
+
+
+def parent_company_statements(spark: SparkSession, root: str) -> DataFrame:
+    return statements.parent_company_statements(read_table(spark, root, "itr_dre"), read_table(spark, root, "itr_dre_ind"))
+
+
 def fourth_quarter_income(spark: SparkSession, root: str) -> DataFrame:
     return statements.fourth_quarter_income(read_table(spark, root, "itr_dre"), read_table(spark, root, "dfp_dre"))
 

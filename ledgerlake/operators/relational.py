@@ -1,19 +1,13 @@
-"""Small relational building blocks shared by the statement and feature jobs."""
+"""Filters on raw filing lines shared by the statement jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import CURRENT_PERIOD, col_or_name
-
-
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    """All column names in lower case (one projection, no per-column rename chain)."""
-    return df.toDF(*[c.lower() for c in df.columns])
+from ledgerlake.functions.columns import CURRENT_PERIOD
 
 
 def current_period_only(df: DataFrame, column: str = "ORDEM_EXERC") -> DataFrame:
@@ -26,35 +20,3 @@ def keep_accounts(df: DataFrame, chart: Iterable[tuple[str, str]], column: str =
     """Lines whose account code is exactly one of the chart's codes; sub-accounts are not
     rolled up. An ``IN`` list, pushed down to the scan."""
     return df.filter(F.col(column).isin([code for code, _ in chart]))
-
-
-def account_label(code: Column | str, chart: Iterable[tuple[str, str]]) -> Column:
-    """Account code to its wide column name by exact lookup; other codes pass through."""
-    pairs = [x for code_name in chart for x in (F.lit(code_name[0]), F.lit(code_name[1]))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), col_or_name(code)), col_or_name(code))
-
-
-COMPANY_RENAMES = {"CD_CVM": "id_cvm", "CNPJ_CIA": "id_cnpj", "DENOM_CIA": "txt_company_name"}
-
-
-def apply_naming(df: DataFrame, renames: dict[str, str] = COMPANY_RENAMES) -> DataFrame:
-    """The filing's company columns under the wide tables' names."""
-    return df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
-
-
-def fill_numeric(df: DataFrame, columns: Sequence[str] | None = None, value: int = 0) -> DataFrame:
-    """Nulls (and NaN) to ``value`` in the given numeric columns, all numeric ones by default."""
-    numeric = ("int", "bigint", "smallint", "tinyint", "double", "float")
-    cols = columns or [c for c, t in df.dtypes if t in numeric or t.startswith("decimal")]
-    return df.na.fill(value, subset=list(cols))
-
-
-def fill_label(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Null labels to ``value``."""
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
-
-
-def union_years(frames: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL of yearly tables by column name, so a year missing an account column gets
-    nulls instead of shifting columns. A partitioned dataset read in one scan is preferable."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

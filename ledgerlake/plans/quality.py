@@ -35,11 +35,15 @@ def null_counts(raw: DataFrame) -> DataFrame:
 def duplicate_row_report(raw: DataFrame) -> DataFrame:
     """Rows, distinct rows (null equal to null) and exact repeats per file year and extraction.
 
-    Identical rows are first counted by a hash aggregate over all columns, then rolled up;
-    no join between a row count and a distinct count is needed.
+    Rows are first counted by their hash, so only those whose hash repeats are shuffled whole
+    and compared in full.
     """
-    per_row = raw.groupBy(*raw.columns).agg(F.count("*").alias("n"))
-    return per_row.groupBy("file_year", "extracted_on").agg(
+    group = ["file_year", "extracted_on"]
+    hashed = raw.withColumn("row_hash", F.xxhash64(*raw.columns))
+    per_hash = hashed.groupBy(*group, "row_hash").agg(F.count("*").alias("n"))
+    repeated = hashed.join(per_hash.filter("n > 1"), [*group, "row_hash"], "left_semi")
+    per_row = repeated.groupBy(*raw.columns).agg(F.count("*").alias("n")).select(*group, "n")
+    return per_hash.filter("n = 1").select(*group, "n").union(per_row).groupBy("file_year", "extracted_on").agg(
         F.sum("n").alias("rows"),
         F.count("*").alias("distinct_rows"),
         (F.sum("n") - F.count("*")).alias("repeated"),
@@ -230,29 +234,31 @@ def version_diff(rows: DataFrame) -> DataFrame:
 
 def restatement_audit(raw: DataFrame) -> DataFrame:
     """For every restated filing in each year's latest extraction: lines changed, added and
-    removed against the previous version (identical rows counted once)."""
-    return version_diff(read_latest_snapshot(raw))
+    removed against the previous version (identical rows counted once). Filings with one version
+    only, most of them, are left out before any line is shuffled."""
+    latest = read_latest_snapshot(raw)
+    filing = ["CNPJ_CIA", "DT_REFER"]
+    versions = latest.groupBy(*filing).agg(F.min("VERSAO").alias("lowest"), F.max("VERSAO").alias("highest"))
+    return version_diff(latest.join(versions.filter("lowest < highest"), filing, "left_semi"))
 
 
 def late_filings(raw: DataFrame) -> DataFrame:
     """Filing versions present in an extraction but absent from the year's previous one.
 
-    ``lines`` is the filing version's number of distinct rows in the later extraction.
+    ``lines`` is the filing version's number of distinct rows in the later extraction. New filings
+    are found from their keys alone; only their lines are then compared.
     """
-    per_filing = (
-        raw.distinct()
-        .groupBy("file_year", "extracted_on", "CNPJ_CIA", "DT_REFER", "VERSAO")
-        .agg(F.count("*").alias("lines"))
-    )
-    extractions = raw.select("file_year", "extracted_on").distinct()
-    w = Window.partitionBy("file_year").orderBy("extracted_on")
-    steps = extractions.select("file_year", "extracted_on", F.lag("extracted_on").over(w).alias("prev_extracted_on"))
-    later = per_filing.join(steps.filter(F.col("prev_extracted_on").isNotNull()), ["file_year", "extracted_on"])
-    earlier = per_filing.select(
-        "file_year", F.col("extracted_on").alias("prev_extracted_on"), "CNPJ_CIA", "DT_REFER", "VERSAO"
-    )
-    new = later.join(earlier, ["file_year", "prev_extracted_on", "CNPJ_CIA", "DT_REFER", "VERSAO"], "left_anti")
-    return new.select(
+    filing = ["CNPJ_CIA", "DT_REFER", "VERSAO"]
+    present = raw.select("file_year", "extracted_on", *filing).distinct()
+    extractions = present.select("file_year", "extracted_on").distinct()
+    by_year = Window.partitionBy("file_year").orderBy("extracted_on")
+    steps = extractions.withColumn("previous", F.lag("extracted_on").over(by_year)).filter("previous IS NOT NULL")
+    by_filing = Window.partitionBy("file_year", *filing).orderBy("extracted_on")
+    seen = present.withColumn("seen", F.lag("extracted_on").over(by_filing))
+    new = seen.join(steps, ["file_year", "extracted_on"]).filter("NOT seen <=> previous")
+    key = ["file_year", "extracted_on", *filing]
+    lines = raw.join(new, key, "left_semi").distinct().groupBy(*key).agg(F.count("*").alias("lines"))
+    return lines.select(
         "file_year",
         "extracted_on",
         F.col("CNPJ_CIA").alias("id_cnpj"),

@@ -7,6 +7,8 @@ hash aggregate. Only the spec differs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,6 +176,36 @@ def cash_flow_statement(raw: DataFrame, spec: StatementSpec = CASH_FLOW, resolve
     return build_statement(raw, spec, resolve)
 
 
+def side_by_side(keys: list[str], *tables: DataFrame) -> DataFrame:
+    """Match tables that each have one row per ``keys`` (null equals null) and different other
+    columns, keeping every key. One aggregate over their union does it, so there is one shuffle."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in stacked.columns if c not in keys])
+
+
+def yearly_balance_sheets(assets_raw: DataFrame, liabilities_raw: DataFrame) -> DataFrame:
+    """Year-end balance sheets from the yearly filings: assets, liabilities and equity in one row
+    per company and year-end. A statement that a company didn't file leaves its amounts null."""
+    keys = [*COMPANY_KEYS, "dt_data", "dt_year", "dt_quarter"]
+    return side_by_side(keys, balance_assets(assets_raw), balance_liabilities(liabilities_raw))
+
+
+def parent_company_statements(group_raw: DataFrame, parent_raw: DataFrame) -> DataFrame:
+    """Quarterly income of each group next to that of its parent company alone, one row per tax id
+    and period whatever names the company filed under. The amounts of a side without a filing are
+    null; accounts that a filing lacks are 0."""
+    keys = ["id_cnpj", "dt_refer", "dt_ini_exerc", "dt_fim_exerc"]
+
+    def income(raw: DataFrame, side: str) -> DataFrame:
+        wide = pivot_accounts(statement_lines(raw, INCOME), keys, INCOME.chart, fill=None)
+        amounts = [F.coalesce(a, F.lit(0)).cast("decimal(18,2)").alias(a.replace("amt_", f"amt_{side}_")) for a in INCOME.amounts]
+        return wide.select(*keys, *amounts)
+
+    both = side_by_side(keys, income(group_raw, "group"), income(parent_raw, "parent"))
+    pairs = [a.replace("amt_", f"amt_{side}_") for a in INCOME.amounts for side in ("group", "parent")]
+    return both.select(*keys, *pairs)
+
+
 def fourth_quarter_income(quarterly_raw: DataFrame, yearly_raw: DataFrame) -> DataFrame:
     """Fourth-quarter income per company and year, which no quarterly filing reports: the
     yearly filing's twelve-month amounts minus the third-quarter filing's nine-month
@@ -367,6 +399,31 @@ def _fourth_quarter_sql() -> str:
     )
 
 
+def _full_join(left: str, right: str, keys: list[str], amounts: list[str]) -> str:
+    """Text of a full join of two queries on ``keys``, where null equals null."""
+    match = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    columns = ", ".join([*[f"coalesce(a.{k}, b.{k}) AS {k}" for k in keys], *amounts])
+    return f"SELECT {columns} FROM ({left}) a FULL JOIN ({right}) b ON {match}"
+
+
+def _parent_company_sql() -> str:
+    keys = ["id_cnpj", "dt_refer", "dt_ini_exerc", "dt_fim_exerc"]
+
+    def per_tax_id(table: str) -> str:
+        cells = ", ".join(f"coalesce(max({a}), 0) AS {a}" for a in INCOME.amounts)
+        return f"SELECT {', '.join(keys)}, {cells} FROM ({statement_sql(table, INCOME, absent='NULL')}) GROUP BY ALL"
+
+    amounts = [
+        f"{side}.{a} AS {a.replace('amt_', f'amt_{name}_')}" for a in INCOME.amounts for side, name in (("a", "group"), ("b", "parent"))
+    ]
+    return _full_join(per_tax_id("itr_dre"), per_tax_id("itr_dre_ind"), keys, amounts)
+
+
+YEARLY_BALANCE_SHEETS_SQL = _full_join(
+    statement_sql("dfp_bpa", ASSETS), statement_sql("dfp_bpp", LIABILITIES),
+    [*COMPANY_KEYS, "dt_data", "dt_year", "dt_quarter"], [*ASSETS.amounts, *LIABILITIES.amounts],
+)
+PARENT_COMPANY_STATEMENTS_SQL = _parent_company_sql()
 FOURTH_QUARTER_INCOME_SQL = _fourth_quarter_sql()
 
 BALANCE_SHEET_IDENTITY_SQL = f"""

@@ -71,25 +71,3 @@ def test_labels_and_slugs(spark):
 def test_slug_trims_tabs_and_no_break_spaces(spark):
     df = spark.createDataFrame([(" Resultado   Bruto\t",), (None,)], "t string")
     assert [r[0] for r in df.select(slugify("t")).collect()] == ["resultado_bruto", None]
-
-
-def test_relational_helpers(spark):
-    from ledgerlake.operators.relational import (
-        account_label,
-        apply_naming,
-        fill_label,
-        fill_numeric,
-        lowercase_columns,
-        union_years,
-    )
-    from ledgerlake.plans.specs import INCOME_CHART
-
-    df = spark.createDataFrame([("3.01", None, None), ("3.99", 2, "x")], "CD_CONTA string, N int, CNPJ_CIA string")
-    labelled = [r[0] for r in df.select(account_label("CD_CONTA", INCOME_CHART)).collect()]
-    assert labelled == ["amt_sales_revenue", "3.99"]
-    assert lowercase_columns(df).columns == ["cd_conta", "n", "cnpj_cia"]
-    assert apply_naming(df).columns == ["CD_CONTA", "N", "id_cnpj"]
-    assert [r.N for r in fill_numeric(df).collect()] == [0, 2]
-    assert [r.CNPJ_CIA for r in fill_label(df, "CNPJ_CIA", "missing_value").collect()] == ["missing_value", "x"]
-    other = spark.createDataFrame([("3.02",)], "CD_CONTA string")
-    assert union_years([df, other]).count() == 3

@@ -15,6 +15,8 @@ CASES = [
     ("cash_flow_statement", statements.CASH_FLOW_STATEMENT_SQL),
     ("statement_panel", statements.STATEMENT_PANEL_SQL),
     ("fourth_quarter_income", statements.FOURTH_QUARTER_INCOME_SQL),
+    ("yearly_balance_sheets", statements.YEARLY_BALANCE_SHEETS_SQL),
+    ("parent_company_statements", statements.PARENT_COMPANY_STATEMENTS_SQL),
     ("balance_sheet_identity", statements.BALANCE_SHEET_IDENTITY_SQL),
 ]
 
