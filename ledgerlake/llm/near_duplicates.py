@@ -118,7 +118,7 @@ def _blocks(rows: DataFrame, others: DataFrame, mine: str, theirs: str) -> DataF
 
 def _compared(held: DataFrame, passing: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between documents of both sides with the same ``key``, confirmed on
-    their full sets. Each document that has partners on the other side keeps one at least."""
+    their full sets. Documents that confirmed pairs connect are connected by these links too."""
     columns = ["key", "doc_id", "i", "j"]
     rows = _blocks(held, passing, "i", "j").select(*columns, F.lit(0).alias("side")).union(
         _blocks(passing, held, "j", "i").select(*columns, F.lit(1).alias("side"))
@@ -129,17 +129,22 @@ def _compared(held: DataFrame, passing: DataFrame, sets: DataFrame) -> DataFrame
         values = np.concatenate([x for _, x in held])
         order = np.argsort(values, kind="stable")
         values, owner = values[order], np.repeat(np.arange(len(held)), sizes)[order]
-        had = np.zeros(len(held), bool)
+        place = {doc: k for k, (doc, _) in enumerate(held)}
+        part = np.arange(len(held))  # which of the held documents are connected by now
         for doc, shingles in passing:
             low, high = np.searchsorted(values, shingles, "left"), np.searchsorted(values, shingles, "right")
             many = high - low
             at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
             shared = np.bincount(owner[at], minlength=len(held))
             alike = np.flatnonzero(100 * shared >= PERCENT * (sizes + len(shingles) - shared))
-            alike = [k for k in alike if held[k][0] != doc]
-            for k in [*alike[:1], *[k for k in alike[1:] if not had[k]]]:
-                had[k] = True
+            parts = np.unique(part[alike])
+            own = part[place[doc]] if doc in place else -1
+            # a part is named after one of its documents
+            for k in parts[parts != own]:
                 yield doc, held[k][0]
+            joined = parts if own < 0 else np.union1d(parts, own)
+            if len(joined) > 1:
+                part[np.isin(part, joined)] = joined[0]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, kept, waiting = None, [], []
