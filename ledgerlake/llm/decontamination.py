@@ -2,7 +2,7 @@
 
 The automaton holds every run of words of every item. Reading a document word by word, it always
 knows the longest run that ends at the current word and occurs in an item, and so which items'
-windows end there.
+windows end there. A large benchmark is dealt over several automata.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import text
+from ledgerlake.llm.storage import saved
 
 WINDOW = 13
-MOST_WORDS = 500_000  # of all items together; the automaton is broadcast
+MOST_WORDS = 500_000  # of one automaton, which a task holds in memory
+Item = tuple[str, np.ndarray]  # an id and hashes of words
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -113,6 +115,27 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _parts(benchmark: DataFrame, window: int) -> list[list[Item]]:
+    """The items in parts of at most ``MOST_WORDS`` words; there is one part at least. A longer
+    item is cut into pieces that overlap, so that each of its windows is whole in one of them."""
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text")).dropna().toArrow()
+    parts: list[list[Item]] = [[]]
+    held, step = 0, max(MOST_WORDS - window + 1, 1)
+    for start, _, words, hashes in _normalised(rows.column(1)):
+        for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
+            if a == b:
+                continue
+            item = rows.column(0)[start + i].as_py()
+            for at in range(a, max(b - window + 1, a + 1), step):
+                piece = hashes[at : min(at + step + window - 1, b)]
+                if held and held + len(piece) > MOST_WORDS:
+                    parts.append([])
+                    held = 0
+                parts[-1].append((item, piece))
+                held += len(piece)
+    return parts
+
+
 def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every row of ``docs`` as the struct ``doc``, with the benchmark's passages in its text.
 
@@ -120,21 +143,32 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Dat
     letter. A window is ``window`` consecutive words of an item, or all of a shorter item. Adds
     ``n_words``, ``spans`` (word positions that occurrences of windows cover, merged) and
     ``items`` (the ids whose windows occur, as sorted strings). Null and empty texts have no
-    words; items without id or words are ignored. All items together may have ``MOST_WORDS``
-    words; ask for a larger benchmark in parts.
+    words; items without id or words are ignored.
     """
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text")).dropna().limit(MOST_WORDS + 1).toArrow()
-    items = []
-    for start, _, words, hashes in _normalised(rows.column(1)):
-        for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
-            if a < b:
-                items.append((rows.column(0)[start + i].as_py(), hashes[a:b]))
-    if sum(len(x) for _, x in items) > MOST_WORDS or rows.num_rows > MOST_WORDS:
-        raise ValueError(f"the benchmark has over {MOST_WORDS} words; search for it in parts")
+    parts = _parts(benchmark, window)
+    packed = docs.select(F.struct("*").alias("doc"))
+    if len(parts) == 1:
+        return _searched(packed, parts[0], window)
+    # each part is searched for in tasks of its own, so that none holds two automata
+    rows = saved(packed.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = rows.select(F.struct("row", "doc.text").alias("doc"))
+    found = _searched(texts, parts[0], window)
+    for part in parts[1:]:
+        found = found.union(_searched(texts, part, window).filter(F.size("items") > 0))
+    merged = F.udf(_merged, "array<struct<start:int,end:int>>")
+    together = found.groupBy(F.col("doc.row").alias("row")).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return rows.join(together, "row").select("doc", "n_words", merged("spans").alias("spans"), "items")
+
+
+def _searched(packed: DataFrame, items: list[Item], window: int) -> DataFrame:
+    """``packed`` with what one automaton of ``items`` finds in ``doc.text``."""
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *[x for _, x in items]]))
     numbered = [(item, np.searchsorted(vocabulary, x).tolist()) for item, x in items]
     shortest = min([window, *[len(x) for _, x in items]])
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, numbered))
+    shared = packed.sparkSession.sparkContext.broadcast((vocabulary, numbered))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, numbered = shared.value
@@ -170,7 +204,6 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Dat
                 ["doc", "n_words", "spans", "items"],
             )
 
-    packed = docs.select(F.struct("*").alias("doc"))
     schema = packed.withColumns({
         "n_words": F.lit(0).cast("long"),
         "spans": F.lit(None).cast("array<struct<start:int,end:int>>"),
