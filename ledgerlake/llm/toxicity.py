@@ -27,7 +27,7 @@ DISCOUNT = 0.75
 CLASS_DISCOUNT = 2
 STRENGTH = 20
 MARGIN = 4.0
-SLOTS = 2**21  # of the scoring table: a bound on what is broadcast
+SIEVE = 2**27  # bits that tell most words apart from those that count: 16 MB for any corpus
 CALIBRATION = 4  # one in so many training texts fits the probability instead of the counts
 END = 0x20
 
@@ -131,60 +131,74 @@ def log_ratios(runs: DataFrame) -> DataFrame:
         runs.filter(F.greatest(*names) > CLASS_DISCOUNT)
         .join(contexts, F.shiftright("code", 8) == F.col("context"))
         .join(shared_chances(runs), "code")
-        .select("code", F.log(chance("toxic") / chance("ordinary")).alias("ratio"), (F.col("ordinary") + F.col("toxic")).alias("n"))
+        .select("code", F.log(chance("toxic") / chance("ordinary")).alias("ratio"))
     )
 
 
-def _slot(code: np.ndarray) -> np.ndarray:
-    return (text.mix(code.astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
+def clear_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The distinct words of ``docs`` (``word``, a hash) whose runs' ratios add up to more than
+    ``MARGIN`` either way, and that sum (``value``)."""
 
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, pick, _ in _vocabulary(batch.column(0)):
+                data, at = text.joined(words._replace(start=words.start[pick], end=words.end[pick]))
+                column = pa.StringArray.from_buffers(len(pick), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data))
+                yield pa.RecordBatch.from_arrays([column], ["text"])
 
-def scoring_table(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ratios as two arrays of ``SLOTS`` entries: runs and ratios. Of runs that meet in a slot,
-    the most frequent stays, so the table has one size for any corpus."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = pa.array(_slot(np.asarray(batch.column(0))))
-            yield pa.RecordBatch.from_arrays([slot, *batch.columns], ["slot", "code", "ratio", "n"])
+            for _, words, pick, _ in _vocabulary(batch.column(0)):
+                codes, first = _codes(words, pick)
+                word = np.repeat(text.hashes(words)[pick], np.diff(np.append(first, len(codes))))
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(codes)], ["word", "code"])
 
-    best = (
-        ratios.mapInArrow(place, "slot long, code long, ratio double, n long")
-        .groupBy("slot").agg(F.max(F.struct("n", "code", "ratio")).alias("x"))
-        .select("slot", "x.code", F.col("x.ratio").cast("float")).toArrow()
+    return (
+        docs.select("text").mapInArrow(distinct, "text string").distinct().mapInArrow(split, "word long, code long")
+        .join(ratios, "code").groupBy("word").agg(F.sum("ratio").alias("value")).filter(F.abs("value") > MARGIN)
     )
-    codes, values = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
-    slot = best.column(0).to_numpy()
-    codes[slot], values[slot] = best.column(1).to_numpy(), best.column(2).to_numpy()
-    return codes, values
 
 
-def compared(docs: DataFrame, table: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _sieve(words: DataFrame) -> np.ndarray:
+    """``SIEVE`` bits, of which each word's is set."""
+    bit = F.col("word").bitwiseAND(SIEVE - 1)
+    rows = words.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(word & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(SIEVE // 64, np.int64)
+    bits[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return bits.view(np.uint64)
+
+
+def compared(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words`` and ``ratio``, the log-likelihood ratio of its
     words divided by their number. Words whose own ratio is within ``MARGIN`` count as 0: in a
-    long text, chance differences of ordinary words would outweigh a few clear ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    long text, chance differences of ordinary words would outweigh a few clear ones.
+
+    Each distinct word is scored once. The sieve only spares the join words that surely count as 0.
+    """
+    clear = saved(clear_words(docs, ratios), "clear-words")
+    shared = docs.sparkSession.sparkContext.broadcast(_sieve(clear))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = shared.value
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for batch in batches:
-            ratio, n_words = [np.empty(0)], [np.empty(0, np.int64)]
-            for n, words, pick, which in _vocabulary(batch.column(1)):
-                n_words.append(np.diff(words.first))
-                total = np.zeros(n)
-                if len(pick):
-                    codes, first = _codes(words, pick)
-                    slot = _slot(codes)
-                    each = np.add.reduceat(np.where(known[slot] == codes, values[slot], 0.0), first)
-                    doc = np.repeat(np.arange(n), n_words[-1])
-                    total = np.bincount(doc, np.where(np.abs(each) > MARGIN, each, 0.0)[which], n)
-                ratio.append(total / np.maximum(n_words[-1], 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(n_words)), pa.array(np.concatenate(ratio))],
-                ["doc_id", "n_words", "ratio"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, ratio double")
+            for start, end, data, offsets in text.slices(batch.column(1)):
+                words = text.words(text.LOWER[data], offsets, text.NOT_ALNUM)
+                hashes = text.hashes(words)
+                bit = hashes & np.uint64(SIEVE - 1)
+                stays = np.flatnonzero((bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(stays, words.first), pa.int32()), pa.array(hashes[stays].view(np.int64))
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, end - start), pa.array(np.diff(words.first)), lists], ["doc_id", "n_words", "words"]
+                )
+
+    sifted = docs.select("doc_id", "text").mapInArrow(sift, "doc_id long, n_words long, words array<long>")
+    rows = saved(sifted.withColumn("row", F.monotonically_increasing_id()), "sifted-words")
+    sums = rows.select("row", F.explode("words").alias("word")).join(clear, "word").groupBy("row").agg(F.sum("value").alias("total"))
+    return rows.join(sums, "row", "left").select(
+        "doc_id", "n_words", (F.coalesce("total", F.lit(0.0)) / F.greatest("n_words", F.lit(1))).alias("ratio")
+    )
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -201,8 +215,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # labels grow with the documents, so the plan is the same for any size: both sides are dealt out by id
     labelled = docs.select("doc_id", "text").join(taught.hint("merge"), "doc_id")
     runs = saved(run_counts(labelled.filter(~calibrates)), "run-counts")
-    table = scoring_table(log_ratios(runs))
-    scored = saved(compared(docs.select("doc_id", "text"), table), "likelihoods")
+    scored = saved(compared(docs.select("doc_id", "text"), log_ratios(runs)), "likelihoods")
     # the fewer the words, the less their mean says
     features = VectorAssembler(inputCols=["ratio", "strength"], outputCol="features")
     strength = F.col("ratio") * F.sqrt("n_words")
