@@ -18,31 +18,24 @@ from ledgerlake.llm import text
 from ledgerlake.llm.near_duplicates import distinct_by_text, groups
 from ledgerlake.llm.storage import saved
 
-WIDTH = 9  # bytes of a shingle
-STEP = 8  # letters of a word from one shingle to the next
+WIDTH = 9  # characters of a shingle
 BANDS, ROWS = 16, 4  # a pair at 0.8 meets in no band once in 4,600 times
-LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyz"])
-STARTS = ~text.NOT_ALNUM & ~np.isin(np.arange(256), np.arange(0x80, 0xC0))
+CONTINUES = np.isin(np.arange(256), np.arange(0x80, 0xC0))  # bytes of a character after its first
 
 
 def character_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Shingles of ``WIDTH`` bytes from each word's start and again after each ``STEP`` letters, so
-    that every letter is in one. Digits and characters beyond ASCII start one each. A line
-    with only punctuation is its own shingle."""
+    """Shingles of ``WIDTH`` characters, one from each character on. A shorter line is its own
+    shingle."""
     for start, end, data, offsets in text.slices(column):
-        letter = LETTER[data]
-        opens = letter.copy()
-        opens[1:] &= ~letter[:-1]
-        firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
-        opens[firsts] = letter[firsts]
-        at = np.arange(len(data))
-        within = at - np.maximum.accumulate(np.where(opens, at, 0))
-        begin = np.flatnonzero(STARTS[data] & (~letter | (within % STEP == 0)))
-        owner = np.searchsorted(offsets, begin, "right") - 1
-        bare = np.flatnonzero((np.bincount(owner, minlength=end - start) == 0) & (np.diff(offsets) > 0))
-        stop = np.concatenate([np.minimum(begin + WIDTH, offsets[owner + 1]), offsets[bare + 1]])
-        value = text.spans(data.astype(np.uint64) + np.uint64(1), np.concatenate([begin, offsets[bare]]), stop)
-        yield distinct_by_text(value, np.concatenate([owner, bare]), end - start)
+        begin = np.flatnonzero(~CONTINUES[data])
+        first = np.searchsorted(begin, offsets)
+        owner = np.repeat(np.arange(end - start), np.diff(first))
+        at = np.arange(len(begin))
+        whole = (at + WIDTH <= first[owner + 1]) | (at == first[owner])
+        at, owner = at[whole], owner[whole]
+        stop = np.append(begin, len(data))[np.minimum(at + WIDTH, first[owner + 1])]
+        value = text.spans(data.astype(np.uint64) + np.uint64(1), begin[at], stop)
+        yield distinct_by_text(value, owner, end - start)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
