@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, lines, mixing, near_duplicates, neighbours, passages, quality, sharding, tokens, toxicity
+from ledgerlake.llm import (
+    decontamination, lines, mixing, near_duplicates, neighbours, passages, quality, resampling, sharding, tokens, toxicity,
+)
 from ledgerlake.sources.tables import read_table
 
 
@@ -60,3 +62,10 @@ def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.without_repeated_lines(read_table(spark, root, "documents")).select(
         "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts first."""
+    return resampling.ranked(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).select(
+        "doc.doc_id", "n_features", "weight", "score", "rank"
+    )
