@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    decontamination, lines, mixing, near_duplicates, neighbours, passages, quality, resampling, sharding, tokens, toxicity,
+    collocations, decontamination, lines, mixing, near_duplicates, neighbours, passages, quality, resampling, sharding, tokens,
+    toxicity,
 )
 from ledgerlake.sources.tables import read_table
 
@@ -69,3 +70,8 @@ def resample_documents(spark: SparkSession, root: str) -> DataFrame:
     return resampling.ranked(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).select(
         "doc.doc_id", "n_features", "weight", "score", "rank"
     )
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 closest phrases of two or three words."""
+    return collocations.collocations(read_table(spark, root, "documents"))
