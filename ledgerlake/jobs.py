@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import features, ingest, model, quality, registry, reports, statements
+from ledgerlake.plans import features, ingest, model, quality, registry, reports, statements, trailing
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FILING_TABLES, read_table
 
@@ -54,6 +54,10 @@ def balance_sheet_identity(spark: SparkSession, root: str) -> DataFrame:
     return statements.balance_sheet_identity(assets, liabilities)
 
 
+def last_twelve_months_income(spark: SparkSession, root: str) -> DataFrame:
+    return trailing.last_twelve_months_income(read_table(spark, root, "itr_dre"), read_table(spark, root, "dfp_dre"))
+
+
 def yearly_balance_sheets(spark: SparkSession, root: str) -> DataFrame:
     return statements.yearly_balance_sheets(read_table(spark, root, "dfp_bpa"), read_table(spark, root, "dfp_bpp"))
 
