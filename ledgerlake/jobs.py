@@ -304,5 +304,4 @@ def preprocess_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_statement_years(spark: SparkSession, root: str) -> DataFrame:
     """Applies the income deliveries in extraction order to a stored wide table."""
-    table = f"{lake.run_dir(spark, 'refresh')}/itr_dre"
-    return ingest.refresh_statement_years(spark, read_table(spark, root, "itr_dre"), table)
+    return ingest.refresh_statement_years(spark, read_table(spark, root, "itr_dre"), lake.run_dir(spark, "refresh"))

@@ -67,8 +67,10 @@ class StatementSpec:
     ``period``: ``None`` keeps every period (balance sheets); ``("months", n)`` keeps periods of
     n months; ``"ytd"`` keeps year-to-date periods (three months per quarter of the reference
     date). ``dt_data``: ``"quarter_index"`` uses the quarter number as the month (the income
-    statement's index date), ``"month_start"`` the first day of the reference month.
-    ``period_keys``: whether the period start and end are part of the row key.
+    statement's index date), ``"month_start"`` the first day of the reference month,
+    ``"reference_date"`` the date itself. ``period_keys``: whether the period start and end are part
+    of the row key. ``files`` is a pattern of CSV file names that end in the file year; ``columns``
+    are the CSV files' columns where they aren't the usual ones.
     """
 
     name: str
@@ -77,6 +79,8 @@ class StatementSpec:
     dt_data: str = "month_start"
     period_keys: bool = False
     has_start: bool = True
+    files: str | None = None
+    columns: StructType | None = None
     amounts: tuple[str, ...] = field(init=False)
 
     def __post_init__(self):
@@ -102,7 +106,22 @@ NINE_MONTHS_INCOME = StatementSpec(
 )
 
 
-def spec_for(statement: str) -> StatementSpec:
+def custom_statement(
+    name: str, files: str, chart: dict[str, str], months: int | None = None, columns: StructType | None = None
+) -> StatementSpec:
+    """Definition of a statement without a built-in chart: its CSV files' names and columns, the
+    accounts to store (code to column) and, for statements over periods, their length in months."""
+    period = None if months is None else ("months", months)
+    columns = columns or (BALANCE_FILING_SCHEMA if months is None else FILING_SCHEMA)
+    return StatementSpec(
+        name, tuple(chart.items()), period, "reference_date", period_keys=months is not None, files=files, columns=columns
+    )
+
+
+def spec_for(statement: str | StatementSpec) -> StatementSpec:
+    """The built-in spec of a name; a caller's own spec is returned as it is."""
+    if isinstance(statement, StatementSpec):
+        return statement
     try:
         return SPECS[statement]
     except KeyError:
@@ -141,9 +160,10 @@ BALANCE_FILING_SCHEMA = StructType(_filing_fields(False))
 LANDING_FIELDS = [StructField("file_year", IntegerType(), True), StructField("extracted_on", DateType(), True)]
 
 
-def csv_schema(statement: str) -> StructType:
-    return FILING_SCHEMA if spec_for(statement).has_start else BALANCE_FILING_SCHEMA
+def csv_schema(statement: str | StatementSpec) -> StructType:
+    spec = spec_for(statement)
+    return spec.columns or (FILING_SCHEMA if spec.has_start else BALANCE_FILING_SCHEMA)
 
 
-def raw_schema(statement: str) -> StructType:
+def raw_schema(statement: str | StatementSpec) -> StructType:
     return StructType(list(csv_schema(statement).fields) + LANDING_FIELDS)

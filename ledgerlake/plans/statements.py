@@ -75,10 +75,16 @@ def statement_lines(raw: DataFrame, spec: StatementSpec, extra_keys: tuple[str,
             _, n = spec.period
             lines = lines.filter(months == F.lit(n))
     if not spec.period_keys:
-        lines = lines.withColumn("dt_data", month_start_date("dt_refer"))
+        lines = lines.withColumn("dt_data", period_date(spec))
     return lines
 
 
+def period_date(spec: StatementSpec) -> Column:
+    """The date that orders a statement's rows, by the spec's rule."""
+    rules = {"quarter_index": quarter_index_date, "month_start": month_start_date, "reference_date": F.col}
+    return rules[spec.dt_data]("dt_refer")
+
+
 def statement_keys(spec: StatementSpec, extra_keys: tuple[str, ...] = ()) -> list[str]:
     """The row key of a wide statement."""
     return COMPANY_KEYS + (PERIOD_KEYS if spec.period_keys else ["dt_data"]) + list(extra_keys)
@@ -96,11 +102,10 @@ def finish_statement(
 
     amounts = [amount(a) for a in spec.amounts]
     if spec.period_keys:
-        dt_data = quarter_index_date("dt_refer") if spec.dt_data == "quarter_index" else month_start_date("dt_refer")
         return wide.select(
             *COMPANY_KEYS,
             "dt_refer",
-            dt_data.alias("dt_data"),
+            period_date(spec).alias("dt_data"),
             "dt_fim_exerc",
             "dt_ini_exerc",
             F.year("dt_refer").alias("dt_year"),

@@ -1,9 +1,8 @@
 """The Parquet lake: a raw layer of landed filing rows and a pre-processed layer of wide tables.
 
-Layout: ``{root}/{layer}/{dataset}/{partition=value}/part-*.parquet``. The raw layer is
-partitioned by ``file_year`` and ``extracted_on`` under one dataset per statement; wide tables
-by ``file_year``, the unit that deliveries replace. Writers overwrite only the partitions they
-deliver, so a same-day rerun replaces its own partition and leaves the others untouched.
+The raw layer, ``{root}/raw/{statement}/extracted_on={day}/file_year={year}``, keeps every landing
+day. Landing a day again replaces that day and leaves the others untouched. Wide tables lie under
+``{root}/pre_processed`` and are published together (``sources.snapshots``).
 
 Scratch and artifact locations come from the session's ``spark.checkpoint.dir``, which on a
 cluster names a shared folder every executor can reach.
@@ -11,14 +10,18 @@ cluster names a shared folder every executor can reach.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.plans.specs import StatementSpec, raw_schema, spec_for
+
 log = logging.getLogger(__name__)
 
 RAW = "raw"
@@ -79,26 +82,29 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def replace_years(df: DataFrame, path: str, years: Sequence[int]) -> None:
-    """Replace the ``file_year`` partitions of all ``years`` with the rows of ``df``. A year for which
-    ``df`` has no rows ends up empty; other years stay."""
-    written = Observation()
-    found = [F.count_if(F.col("file_year") == year).alias(str(year)) for year in years]
-    write_partitions(df.observe(written, F.count("*").alias("rows"), *found), path, ["file_year"])
-    rows = written.get
-    for year in years:
-        if not rows.get(str(year)):
-            df.limit(0).drop("file_year").write.mode("overwrite").parquet(f"{path}/file_year={year}")
+def land_raw(rows: DataFrame, root: str, statement: str | StatementSpec) -> None:
+    """Store typed filing rows unchanged in the raw layer, partitioned by extraction day and file
+    year. Repeated rows are kept; partitions that ``rows`` brings again are replaced."""
+    write_partitions(rows, dataset_path(root, RAW, spec_for(statement).name), ["extracted_on", "file_year"])
 
 
-def land_raw(rows: DataFrame, root: str, statement: str) -> None:
-    """Store typed filing rows unchanged in the raw layer, partitioned by file year and
-    extraction day. Repeated rows are kept; landing the same day again replaces that day."""
-    write_partitions(rows, dataset_path(root, RAW, statement), ["file_year", "extracted_on"])
+def land_day(rows: DataFrame, root: str, statement: str | StatementSpec, day: dt.date) -> None:
+    """Store the rows of one landing day and nothing else under that day: rows of an earlier landing
+    on the same day go, and so does what a killed one left."""
+    path = f"{dataset_path(root, RAW, spec_for(statement).name)}/extracted_on={day.isoformat()}"
+    write = rows.drop("extracted_on").hint("rebalance", "file_year").write.mode("overwrite")
+    write.option("partitionOverwriteMode", "static").partitionBy("file_year").parquet(path)
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, dataset: str) -> DataFrame:
-    return spark.read.parquet(dataset_path(root, layer, dataset))
+def read_raw(spark: SparkSession, root: str, statement: str | StatementSpec) -> DataFrame:
+    """A statement's landed rows; without any landing there are none."""
+    spec = spec_for(statement)
+    try:
+        return spark.read.parquet(dataset_path(root, RAW, spec.name))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], raw_schema(spec))
 
 
 def read_latest_snapshot(raw: DataFrame, years: list[int] | None = None) -> DataFrame:
@@ -117,7 +123,7 @@ def read_latest_snapshot(raw: DataFrame, years: list[int] | None = None) -> Data
 def snapshot_summary(spark: SparkSession, root: str, statement: str) -> DataFrame:
     """Rows and amount sum per file year and extraction day, read back from the raw layer."""
     return (
-        read_layer(spark, root, RAW, statement)
+        read_raw(spark, root, statement)
         .groupBy("file_year", "extracted_on")
         .agg(F.count("*").alias("rows"), F.sum("VL_CONTA").cast("decimal(38,10)").alias("amount_sum"))
         .select(F.lit(statement).alias("statement"), "file_year", "extracted_on", "rows", "amount_sum")

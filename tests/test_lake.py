@@ -97,6 +97,14 @@ def test_rows_without_a_reference_year_survive_a_rebuild_of_one_year(spark, smal
     assert before == after and before[None] > 0
 
 
+def test_tables_without_rows(spark, small, scratch):
+    base = f"{scratch}/empty-{uuid.uuid4().hex[:6]}"
+    for statement in jobs.LANDED_STATEMENTS:
+        read_table(spark, small, statement).limit(0).write.parquet(f"{base}/{statement}.parquet")
+    for job in (jobs.land_raw_snapshot, jobs.preprocess_statements, jobs.refresh_statement_years):
+        assert job(spark, base).collect() == []
+
+
 def test_publishing_removes_partitions_that_the_source_lacks(spark, small, scratch):
     base = f"{scratch}/publish-{uuid.uuid4().hex[:6]}"
     rows = read_table(spark, small, "itr_bpa")
