@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import features, ingest, model, quality, registry, reports, statements, trailing
+from ledgerlake.plans import (
+    backtest, comparatives, features, ingest, model, quality, registry, reports, statements, trailing,
+)
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FILING_TABLES, read_table
 
@@ -58,6 +60,10 @@ def last_twelve_months_income(spark: SparkSession, root: str) -> DataFrame:
     return trailing.last_twelve_months_income(read_table(spark, root, "itr_dre"), read_table(spark, root, "dfp_dre"))
 
 
+def restated_comparatives(spark: SparkSession, root: str) -> DataFrame:
+    return comparatives.restated_comparatives(read_table(spark, root, "itr_dre"))
+
+
 def yearly_balance_sheets(spark: SparkSession, root: str) -> DataFrame:
     return statements.yearly_balance_sheets(read_table(spark, root, "dfp_bpa"), read_table(spark, root, "dfp_bpp"))
 
@@ -270,6 +276,13 @@ def profit_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/scores")
 
 
+def backtest_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the forecast features once, then tests each year's forecast against the naive one."""
+    path = f"{lake.run_dir(spark, 'backtest')}/features"
+    profit_features_forecast(spark, root).write.parquet(path)
+    return backtest.backtest_metrics(backtest.yearly_forecasts(spark.read.parquet(path)))
+
+
 def export_features_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exports the feature table as CSV outside the lake layers and reads it back."""
     feats = profit_features(spark, root)
