@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from ledgerlake.sources.csv import read_code_table_csv, read_registry_csv, stage_filings_csv
-from ledgerlake.sources.files import select_files
+from ledgerlake.sources.files import fetch_sources, select_files
 
 HEADER = "CNPJ_CIA;DT_REFER;VERSAO;DENOM_CIA;CD_CVM;GRUPO_DFP;MOEDA;ESCALA_MOEDA;ORDEM_EXERC;DT_INI_EXERC;DT_FIM_EXERC;CD_CONTA;DS_CONTA;VL_CONTA;ST_CONTA_FIXA"
 # Made-up filing lines: two good ones (one with an empty start date and a trailing blank), a
@@ -97,3 +97,33 @@ def test_nested_members_keep_their_names(spark, scratch):
     report = expand_archives(spark, landing, ["x.csv"])
     assert {(r.member, r.lines) for r in report.collect()} == {("x.csv", 1), ("sub/x.csv", 2)}
     assert open(f"{landing}/sub/x.csv").read() != open(f"{landing}/x.csv").read()
+
+
+def test_web_files_are_fetched_whole_after_broken_connections(spark, scratch):
+    # Made-up web addresses, served by a function instead of a server.
+    folder, dest = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    registry = _write(folder, "cad_cia_aberta.csv", "CNPJ_CIA\n1\n")
+    archive = bytes(range(256)) * 40
+
+    def open_url(url, start):
+        import io
+
+        if not url.endswith("/filings/itr_cia_aberta_2020.zip"):
+            return None
+        # each connection breaks after 3,000 bytes, sometimes with an error
+        class Breaking(io.BytesIO):
+            def read(self, size=-1):
+                if self.tell() >= 3000 and start % 2000 == 0 and start + 3000 < len(archive):
+                    raise ConnectionResetError
+                return super().read(1500)
+
+        return Breaking(archive[start : start + 3000]), len(archive)
+
+    sources = {"registry": folder, "itr": "https://made.up/filings"}
+    got = {r.file_name: (r.bytes, r.status) for r in fetch_sources(spark, sources, ["itr"], [2019, 2020], dest, open_url).collect()}
+    assert got == {
+        "cad_cia_aberta.csv": (os.path.getsize(registry), "ok"), "itr_cia_aberta_2019.zip": (None, "missing"),
+        "itr_cia_aberta_2020.zip": (len(archive), "ok"),
+    }
+    with open(os.path.join(dest, "itr_cia_aberta_2020.zip"), "rb") as landed:
+        assert landed.read() == archive
