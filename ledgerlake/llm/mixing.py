@@ -141,10 +141,10 @@ def mixture(docs: DataFrame, block: int = 1024) -> DataFrame:
 def mixed(docs: DataFrame, block: int = 1024) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it, with their own columns.
 
-    A document that a block's edge cuts is whole if at least half of it is taken. ``doc_id`` must
-    be unique; documents without words are left out."""
-    copies = mixture(docs, block).filter("taken > 0").select(
-        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")
-    ).filter("_copies > 0")
-    again = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return again.select(*[F.col(f"`{c}`") for c in docs.columns])
+    A document that a block's edge cuts is whole if at least half of it is taken. Documents without
+    words, null texts among them, are left out. Rows with equal ids are each used as often as the
+    one that the mix takes most; an empty table gives an empty mix."""
+    uses = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = mixture(docs, block).filter("taken > 0").groupBy("doc_id").agg(F.max(uses).alias("copies")).filter("copies > 0")
+    again = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id") == F.col("doc_id"))
+    return again.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
