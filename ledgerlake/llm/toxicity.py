@@ -153,9 +153,11 @@ def clear_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
                 word = np.repeat(text.hashes(words)[pick], np.diff(np.append(first, len(codes))))
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(codes)], ["word", "code"])
 
+    # stored on their own, so that the shuffle files of each step go before the next step's come
+    vocabulary = saved(docs.select("text").mapInArrow(distinct, "text string").distinct(), "vocabulary")
     return (
-        docs.select("text").mapInArrow(distinct, "text string").distinct().mapInArrow(split, "word long, code long")
-        .join(ratios, "code").groupBy("word").agg(F.sum("ratio").alias("value")).filter(F.abs("value") > MARGIN)
+        vocabulary.mapInArrow(split, "word long, code long")
+        .join(saved(ratios, "run-ratios"), "code").groupBy("word").agg(F.sum("ratio").alias("value")).filter(F.abs("value") > MARGIN)
     )
 
 
