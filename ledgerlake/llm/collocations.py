@@ -27,8 +27,8 @@ from ledgerlake.llm.storage import saved
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
 FLAGS = 2**26
-GATHERED = 2_000_000  # occurrences that a task merges before it passes them on
-GROUP = 2_000_000  # occurrences per group of stripes
+GATHERED = 1_000_000  # occurrences that a task merges before it passes them on
+GROUP = 1_000_000  # occurrences per group of stripes
 
 
 def _extended(prefixes: np.ndarray, nexts: np.ndarray) -> np.ndarray:
