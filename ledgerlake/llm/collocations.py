@@ -28,6 +28,7 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
 FLAGS = 2**26
 GATHERED = 1_000_000  # occurrences that a task merges before it passes them on
+PARTS = 64
 GROUP = 1_000_000  # occurrences per group of stripes
 
 
@@ -199,9 +200,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
         F.coalesce(100 * F.col("wider") < covered * F.col("best.a"), F.lit(True))
     )
     numbers = [F.col(f"best.{x}").cast("long").alias(x) for x in ("a", "l", "r", "score")]
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = kept.select("lang", F.array_join("words", " ").alias("phrase"), *numbers)
+    # a language's best are among the best of its parts, so no task ranks all of its phrases
+    for within in ([F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], []):
+        order = Window.partitionBy("lang", *within).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return (
-        kept.select("lang", F.array_join("words", " ").alias("phrase"), *numbers)
-        .withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
-        .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+        ranked
+        .join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
     )
