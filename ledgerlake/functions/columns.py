@@ -63,11 +63,6 @@ def scale_amount(amount: Column | str, scale: Column | str) -> Column:
     ).otherwise(amount)
 
 
-def money(c: Column | str) -> Column:
-    """Round half up to cents as ``decimal(18,2)``."""
-    return col_or_name(c).cast("decimal(18,2)")
-
-
 def pct_change(now: Column | str, before: Column | str) -> Column:
     """Growth in percent, ``(now - before) * 100 / before``, rounded half up to two places.
 

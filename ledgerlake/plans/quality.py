@@ -148,13 +148,6 @@ def version_neighbours(lines: DataFrame) -> DataFrame:
     )
 
 
-def version_pairs(lines: DataFrame) -> DataFrame:
-    """Each filing version above the lowest with the highest version below it."""
-    return version_neighbours(lines).select(
-        "CNPJ_CIA", "DT_REFER", F.col("VERSAO").alias("version"), "prev_version"
-    ).filter(F.col("prev_version").isNotNull())
-
-
 VALUE = ("VL_CONTA", "ESCALA_MOEDA")
 
 
