@@ -63,23 +63,28 @@ def scale_amount(amount: Column | str, scale: Column | str) -> Column:
     ).otherwise(amount)
 
 
-def pct_change(now: Column | str, before: Column | str) -> Column:
-    """Growth in percent, ``(now - before) * 100 / before``, rounded half up to two places.
+def percentage(part: Column | str, whole: Column | str) -> Column:
+    """``part * 100 / whole``, rounded half up to two places.
 
-    Null when ``before`` is 0 or null; a negative base flips the sign, as the formula says.
-    Both inputs must be decimals of scale 2. The quotient is computed exactly in integer cents
+    Null when ``whole`` is 0 or either is null; a negative ``whole`` flips the sign, as the formula
+    says. Both inputs must be decimals of scale 2. The quotient is computed exactly in integer cents
     (a decimal division would round at six places first and could misround near a tie).
     """
-    now, before = col_or_name(now), col_or_name(before)
-    d = ((now - before) * 100).cast("decimal(38,0)")
-    b = (before * 100).cast("decimal(38,0)")
+    d = (col_or_name(part) * 100).cast("decimal(38,0)")
+    b = (col_or_name(whole) * 100).cast("decimal(38,0)")
     num = F.abs(d) * F.lit(20000).cast("decimal(5,0)") + F.abs(b)
     den = F.abs(b) * F.lit(2).cast("decimal(1,0)")
-    whole = ((num - num % den) / den).cast("decimal(38,0)")
-    signed = whole * F.signum(d).cast("decimal(1,0)") * F.signum(b).cast("decimal(1,0)")
+    whole_steps = ((num - num % den) / den).cast("decimal(38,0)")
+    signed = whole_steps * F.signum(d).cast("decimal(1,0)") * F.signum(b).cast("decimal(1,0)")
     return F.when(b != 0, (signed / 100).cast("decimal(38,2)"))
 
 
+def pct_change(now: Column | str, before: Column | str) -> Column:
+    """Growth in percent, ``(now - before) * 100 / before``, by the rules of ``percentage``."""
+    now, before = col_or_name(now), col_or_name(before)
+    return percentage(now - before, before)
+
+
 def sector_label(c: Column | str) -> Column:
     """Registry sector to a label: upper case, the characters ``_():;,.!?-`` deleted, each run
     of ASCII white space replaced by ``_``. Accents stay and nothing is trimmed."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
-    backtest, comparatives, features, ingest, model, quality, registry, reports, statements, trailing,
+    backtest, comparatives, features, ingest, model, quality, ratios, registry, reports, statements, track_record, trailing,
 )
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FILING_TABLES, read_table
@@ -60,6 +60,23 @@ def last_twelve_months_income(spark: SparkSession, root: str) -> DataFrame:
     return trailing.last_twelve_months_income(read_table(spark, root, "itr_dre"), read_table(spark, root, "dfp_dre"))
 
 
+def financial_ratios(spark: SparkSession, root: str) -> DataFrame:
+    balances = [read_table(spark, root, t) for t in ("itr_bpa", "itr_bpp", "dfp_bpa", "dfp_bpp")]
+    return ratios.financial_ratios(last_twelve_months_income(spark, root), *balances)
+
+
+def sector_peer_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return ratios.sector_peer_ranking(financial_ratios(spark, root), clean_registry(spark, root))
+
+
+def quarterly_cash_flow(spark: SparkSession, root: str) -> DataFrame:
+    return track_record.quarterly_cash_flow(read_table(spark, root, "itr_dfc_mi"), read_table(spark, root, "itr_dre"))
+
+
+def company_track_record(spark: SparkSession, root: str) -> DataFrame:
+    return track_record.company_track_record(read_table(spark, root, "dfp_dre"), read_table(spark, root, "dfp_bpp"))
+
+
 def restated_comparatives(spark: SparkSession, root: str) -> DataFrame:
     return comparatives.restated_comparatives(read_table(spark, root, "itr_dre"))
 
