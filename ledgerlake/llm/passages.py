@@ -21,6 +21,7 @@ from ledgerlake.llm.storage import saved
 
 WINDOW = 50
 RUN = 8  # words of the runs that minimisers are drawn from
+ROW = ["doc_id", "content"]
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -33,8 +34,8 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Per stretch: its minimiser, a hash of its words, its document, its first window and how many
-    windows it has."""
+    """Per stretch: its minimiser, a hash of its words, its document and that row's text (a hash), its
+    first window and how many windows it has."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,13 +57,14 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(least[first].view(np.int64)), pa.array(text.spans(hashes, first, last + window).view(np.int64)),
-                        pa.array(ids[at:to][own]), pa.array((first - words.first[own]).astype(np.int32)),
+                        pa.array(ids[at:to][own]), batch.column(2).slice(at, to - at).take(pa.array(own)), pa.array((first - words.first[own]).astype(np.int32)),
                         pa.array((last - first + 1).astype(np.int32)),
                     ],
-                    ["minimiser", "words", "doc_id", "start", "windows"],
+                    ["minimiser", "words", "doc_id", "content", "start", "windows"],
                 )
 
-    return docs.mapInArrow(cut, "minimiser long, words long, doc_id long, start int, windows int")
+    named = docs.filter("doc_id IS NOT NULL")
+    return named.mapInArrow(cut, "minimiser long, words long, doc_id long, content long, start int, windows int")
 
 
 def _packed(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
@@ -73,21 +75,21 @@ def _packed(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
             for at, to, data, offsets in text.slices(batch.column(1)):
                 words = text.words(data, offsets)
                 line, place = text.joined(words)
-                lists = batch.column(2).slice(at, to - at)
+                lists = batch.column(3).slice(at, to - at)
                 own = np.repeat(np.arange(to - at), np.diff(lists.offsets.to_numpy()))
                 spans = lists.flatten()
                 start = spans.field("start").to_numpy() + words.first[own]
                 end = start + spans.field("windows").to_numpy() + window - 1
                 strings = [line[a:b].tobytes() for a, b in zip(place[start], place[end] - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [spans.field("minimiser"), batch.column(0).slice(at, to - at).take(pa.array(own)), spans.field("start"),
-                     pa.array(strings, pa.binary()).cast(pa.string())],
-                    ["minimiser", "doc_id", "start", "words"],
+                    [spans.field("minimiser"), *[batch.column(k).slice(at, to - at).take(pa.array(own)) for k in (0, 2)],
+                     spans.field("start"), pa.array(strings, pa.binary()).cast(pa.string())],
+                    ["minimiser", "doc_id", "content", "start", "words"],
                 )
 
-    lists = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("minimiser", "start", "windows")).alias("stretches"))
-    return docs.join(lists, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
-        pack, "minimiser long, doc_id long, start int, words string"
+    lists = stretches.groupBy(*ROW).agg(F.collect_set(F.struct("minimiser", "start", "windows")).alias("stretches"))
+    return docs.join(lists, ROW).select("doc_id", "text", "content", "stretches").mapInArrow(
+        pack, "minimiser long, doc_id long, content long, start int, words string"
     )
 
 
@@ -97,8 +99,8 @@ def _repeated_windows(packed: DataFrame, window: int) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for at, to, data, offsets in text.slices(batch.column(2)):
+            ids, contents, starts = (batch.column(k).to_numpy() for k in range(3))
+            for at, to, data, offsets in text.slices(batch.column(3)):
                 words = text.words(data, offsets)
                 hashes = text.hashes(words)
                 row = np.repeat(np.arange(at, to), np.diff(words.first))
@@ -106,7 +108,8 @@ def _repeated_windows(packed: DataFrame, window: int) -> DataFrame:
                 keys = [text.spans(x, first, first + window).view(np.int64) for x in (hashes, text.mix(hashes ^ np.uint64(text.BASE)))]
                 place = starts[row[first]] + first - words.first[row[first] - at]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, keys), pa.array(ids[row[first]]), pa.array(place.astype(np.int32))], ["key1", "key2", "doc_id", "start"]
+                    [*map(pa.array, keys), pa.array(ids[row[first]]), pa.array(contents[row[first]]), pa.array(place.astype(np.int32))],
+                    ["key1", "key2", "doc_id", "content", "start"],
                 )
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +125,13 @@ def _repeated_windows(packed: DataFrame, window: int) -> DataFrame:
                 same = np.flatnonzero(new)[1] if new.sum() > 1 else len(ids)
                 earliest[:same] = before[2]
             before = (key1[-1], key2[-1], earliest[-1])
-            yield pa.RecordBatch.from_arrays(batch.columns[2:], ["doc_id", "start"]).filter(pa.array(ids > earliest))
+            yield pa.RecordBatch.from_arrays(batch.columns[2:], ["doc_id", "content", "start"]).filter(pa.array(ids > earliest))
 
     return (
-        packed.repartition("minimiser").select("doc_id", "start", "words")
-        .mapInArrow(unpack, "key1 long, key2 long, doc_id long, start int")
+        packed.repartition("minimiser").select("doc_id", "content", "start", "words")
+        .mapInArrow(unpack, "key1 long, key2 long, doc_id long, content long, start int")
         .sortWithinPartitions("key1", "key2", "doc_id")
-        .mapInArrow(later, "doc_id long, start int")
+        .mapInArrow(later, "doc_id long, content long, start int")
     )
 
 
@@ -139,22 +142,24 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Words are runs of other characters than white space, unchanged. A word is removed if any window
     over it also starts in a document with a smaller id; windows are judged on the input, so
     the earliest copy always stays. Repeats within a document stay, as do null and empty texts
-    (no words) and texts shorter than a window. Rows with equal ids count as one document's.
-    Other columns are ignored.
+    (no words) and texts shorter than a window. Rows with equal ids each keep a row and take nothing
+    from one another; a row without an id stays whole and counts as no one's source. Other columns
+    are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # positions belong to a text, which its id alone doesn't name where ids repeat
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
     stretches = saved(_stretches(texts, window), "stretches")
     spread = stretches.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
     met = saved(stretches.join(spread.select("minimiser"), "minimiser"), "met")
     same = ["minimiser", "words"]
     earliest = met.groupBy(*same).agg(F.min("doc_id").alias("earliest"))
     judged = met.join(earliest, same)
-    copies = judged.filter("doc_id > earliest").select("doc_id", "start", (F.col("windows") + window - 1).alias("n"))
+    copies = judged.filter("doc_id > earliest").select(*ROW, "start", (F.col("windows") + window - 1).alias("n"))
     varied = earliest.groupBy("minimiser").count().filter("count > 1").select("minimiser")
-    open_ = judged.filter("doc_id = earliest").join(varied, "minimiser").select("doc_id", "minimiser", "start", "windows")
+    open_ = judged.filter("doc_id = earliest").join(varied, "minimiser").select(*ROW, "minimiser", "start", "windows")
     windows = _repeated_windows(_packed(texts, open_, window), window)
-    repeats = copies.unionByName(windows.withColumn("n", F.lit(window))).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "n")).alias("repeats")
+    repeats = copies.unionByName(windows.withColumn("n", F.lit(window))).groupBy(*ROW).agg(
+        F.collect_set(F.struct("start", "n")).alias("repeats")
     )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +186,6 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 )
 
     none = F.array().cast("array<struct<start:int,n:int>>")
-    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", F.coalesce("repeats", none).alias("repeats")).mapInArrow(
+    return texts.join(repeats, ROW, "left").select("doc_id", "text", F.coalesce("repeats", none).alias("repeats")).mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, text string"
     )

@@ -11,7 +11,7 @@ def texts(spark):
 
     def make(rows):
         return spark.createDataFrame(
-            [(i, text, "en", f"src{i % 3}", 7) for i, text in rows],
+            [(i, text, "en", f"src{(i or 0) % 3}", 7) for i, text in rows],
             "doc_id long, text string, lang string, source string, size int",
         )
 
