@@ -24,7 +24,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that passages of ``benchmark`` contaminate."""
+    """Drop documents that passages of ``benchmark`` contaminate, and cut shorter ones out of the others."""
     return decontaminated(docs, read_table(spark, root, "benchmark"))
 
 

@@ -19,6 +19,8 @@ from ledgerlake.llm import text
 from ledgerlake.llm.storage import saved
 
 WINDOW = 13
+# Letters and digits, and everything beyond ASCII, make words; the rest separates them.
+WORD, SEPARATORS = (rf"[{sign}\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]" for sign in ("^", ""))
 MOST_WORDS = 500_000  # of one automaton, which a task holds in memory
 Item = tuple[str, np.ndarray]  # an id and hashes of words
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -232,6 +234,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_spans(content: Column) -> Column:
+    """``content`` without the words of ``spans``, each with the separators before it."""
+    words = F.regexp_extract_all(content, F.lit(f"{SEPARATORS}*{WORD}+"), F.lit(0))
+    inside = lambda at: F.exists("spans", lambda span: (at >= span["start"]) & (at < span["end"]))
+    left = F.filter(words, lambda word, at: ~inside(at))
+    return F.concat(F.array_join(left, ""), F.regexp_extract(content, f"{SEPARATORS}*$", 0))
+
+
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, with their own columns."""
-    return passages(docs, benchmark).filter(~contaminated()).select("doc.*")
+    """``docs`` without the benchmark's passages, with their own columns.
+
+    Contaminated documents go. In the others, the words that passages cover are cut out; texts without any
+    stay as they are, null and empty ones too. Repeated rows are treated alike; without items, all
+    documents stay.
+    """
+    clean = F.when(F.size("spans") > 0, without_spans(F.col("doc.text"))).otherwise(F.col("doc.text"))
+    kept = passages(docs, benchmark).filter(~contaminated())
+    return kept.select(*[clean.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

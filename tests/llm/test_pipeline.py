@@ -46,6 +46,16 @@ def test_contaminated_documents_go(spark):
     assert sorted(r.doc_id for r in got.collect()) == [2, 3, 3]
 
 
+def test_short_passages_are_cut_out(spark):
+    item = prose(1, 13)
+    before, after = "«Été» " + prose(2, 300) + ",", ".\n" + prose(3, 300) + " 😀 end!\n"
+    docs = spark.createDataFrame([(1, f"{before} {item.upper()}{after}", 5), (2, " as it is. ", 6)], "doc_id long, text string, spans int")
+    got = decontamination.decontaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert got.columns == docs.columns
+    # the separators before a word go with it
+    assert {r.doc_id: (r.text, r.spans) for r in got.collect()} == {1: (before[:-1] + after, 5), 2: (" as it is. ", 6)}
+
+
 def test_repeated_rows_and_clashing_columns_in_the_mix(spark):
     rows = [(i, prose(i, 50), "ab"[i % 2], i, i) for i in range(40)] + [(7, prose(7, 50), "b", 7, 7)] * 2 + [(99, None, "a", 0, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, doc int")
