@@ -236,10 +236,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_spans(content: Column) -> Column:
     """``content`` without the words of ``spans``, each with the separators before it."""
-    words = F.regexp_extract_all(content, F.lit(f"{SEPARATORS}*{WORD}+"), F.lit(0))
+    # each search starts where a word ends, so that long runs of separators are read once
+    words = F.regexp_extract_all(content, F.lit(rf"\G{SEPARATORS}*+{WORD}++"), F.lit(0))
     inside = lambda at: F.exists("spans", lambda span: (at >= span["start"]) & (at < span["end"]))
     left = F.filter(words, lambda word, at: ~inside(at))
-    return F.concat(F.array_join(left, ""), F.regexp_extract(content, f"{SEPARATORS}*$", 0))
+    return F.concat(F.array_join(left, ""), F.regexp_extract(content, rf"(?<={WORD}){SEPARATORS}*+\z", 0))
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

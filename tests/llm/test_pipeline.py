@@ -48,7 +48,7 @@ def test_contaminated_documents_go(spark):
 
 def test_short_passages_are_cut_out(spark):
     item = prose(1, 13)
-    before, after = "«Été» " + prose(2, 300) + ",", ".\n" + prose(3, 300) + " 😀 end!\n"
+    before, after = "«Été» " + prose(2, 300) + ",", ".\n" + prose(3, 300) + " 😀 end!\n" + " " * 300_000
     docs = spark.createDataFrame([(1, f"{before} {item.upper()}{after}", 5), (2, " as it is. ", 6)], "doc_id long, text string, spans int")
     got = decontamination.decontaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert got.columns == docs.columns
