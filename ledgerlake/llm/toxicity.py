@@ -2,9 +2,10 @@
 
 Both models predict each byte of a word from the bytes before it. A toxic and an ordinary model
 differ in their counts of the longest runs of bytes and share everything below: where a class has
-no count, the probability of both falls back to the same shared one. A rare word thus speaks for
-neither class, while one that only toxic texts use, or a new word with the same stem, speaks
-clearly. A text's score compares its log-likelihoods under the two models, divided by its words.
+no count, the probability of both falls back to the same shared one. A rare word thus says
+little, while one that only toxic texts use, or a new word with the same stem, speaks clearly. A
+text's score compares its log-likelihoods under the two models, divided by its words. Clear words,
+faint ones and rare runs are told apart, and a regression on further texts weighs them.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ ORDER = 5  # bytes of a run, the predicted one included
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 2
 STRENGTH = 20
-MARGIN = 4.0
-SIEVE = 2**27  # bits that tell most words apart from those that count: 16 MB for any corpus
+CLEAR = 4.0  # words with a larger log ratio are evidence of their own for the calibration
 CALIBRATION = 4  # one in so many training texts fits the probability instead of the counts
 END = 0x20
 
@@ -111,95 +111,118 @@ def shared_chances(runs: DataFrame) -> DataFrame:
     return shared
 
 
-def log_ratios(runs: DataFrame) -> DataFrame:
-    """What a run adds to a text's log-likelihood ratio, toxic against ordinary.
+def log_ratios(codes: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each run of ``codes`` adds to a text's log-likelihood ratio, toxic against ordinary.
 
     A class's model takes ``CLASS_DISCOUNT`` off each count and gives what it took, and
-    ``STRENGTH`` more, to the shared probability. Runs that no class has more often than the
-    discount say nothing and are left out.
+    ``STRENGTH`` more, to the shared probability. The ratio is ``counted`` if a class has the run
+    more often than the discount. It is ``backed_off`` if both models fall back to the shared
+    probability, which then cancels out: what stays is how much each class gives to rare runs after
+    the same bytes. A run after bytes that no class has adds nothing.
     """
     names = ("ordinary", "toxic")
-    contexts = runs.groupBy(F.shiftright("code", 8).alias("context")).agg(
+    before = F.shiftright("code", 8)
+    contexts = runs.groupBy(before.alias("context")).agg(
         *[F.sum(c).alias(f"{c}_all") for c in names], *[F.sum(F.least(c, F.lit(CLASS_DISCOUNT))).alias(f"{c}_off") for c in names]
     )
 
     def chance(name: str) -> Column:
-        kept = F.greatest(F.col(name) - CLASS_DISCOUNT, F.lit(0))
-        return (kept + (F.col(f"{name}_off") + STRENGTH) * F.col("p")) / (F.col(f"{name}_all") + STRENGTH)
+        kept = F.greatest(F.coalesce(name, F.lit(0)) - CLASS_DISCOUNT, F.lit(0))
+        return (kept + (F.col(f"{name}_off") + STRENGTH) * F.coalesce("p", F.lit(1.0))) / (F.col(f"{name}_all") + STRENGTH)
 
+    ratio = F.log(chance("toxic") / chance("ordinary")).cast("float")
+    counts = F.coalesce(F.greatest(*names) > CLASS_DISCOUNT, F.lit(False))
     return (
-        runs.filter(F.greatest(*names) > CLASS_DISCOUNT)
-        .join(contexts, F.shiftright("code", 8) == F.col("context"))
-        .join(shared_chances(runs), "code")
-        .select("code", F.log(chance("toxic") / chance("ordinary")).alias("ratio"))
+        codes.join(contexts, before == F.col("context"))
+        .join(runs.join(shared_chances(runs), "code"), "code", "left")
+        .select(
+            "code", F.when(counts, ratio).otherwise(0).cast("float").alias("counted"),
+            F.when(counts, 0).otherwise(ratio).cast("float").alias("backed_off"),
+        )
     )
 
 
-def clear_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """The distinct words of ``docs`` (``word``, a hash) whose runs' ratios add up to more than
-    ``MARGIN`` either way, and that sum (``value``)."""
+def sliced(docs: DataFrame) -> DataFrame:
+    """The documents' words, many documents to a row: their ids, how many words each has, the
+    distinct words, and which of those each document has. The latter ascend within a document and are
+    given as differences, which take little space."""
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words, pick, _ in _vocabulary(batch.column(0)):
-                data, at = text.joined(words._replace(start=words.start[pick], end=words.end[pick]))
-                column = pa.StringArray.from_buffers(len(pick), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data))
-                yield pa.RecordBatch.from_arrays([column], ["text"])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words, pick, _ in _vocabulary(batch.column(0)):
-                codes, first = _codes(words, pick)
-                word = np.repeat(text.hashes(words)[pick], np.diff(np.append(first, len(codes))))
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(codes)], ["word", "code"])
+            at = 0
+            for n, words, pick, which in _vocabulary(batch.column(0)):
+                doc = np.repeat(np.arange(n), np.diff(words.first))
+                which = which[np.lexsort((which, doc))]
+                data, ends = text.joined(words._replace(start=words.start[pick], end=words.end[pick]))
+                one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        one(batch.column(1).slice(at, n)), one(pa.array(np.diff(words.first), pa.int32())),
+                        pa.StringArray.from_buffers(1, pa.py_buffer(ends[[0, -1]].astype(np.int32)), pa.py_buffer(data)),
+                        one(pa.array(np.diff(which, prepend=0), pa.int32())),
+                    ],
+                    ["doc_ids", "n_words", "vocabulary", "steps"],
+                )
+                at += n
 
-    # stored on their own, so that the shuffle files of each step go before the next step's come
-    vocabulary = saved(docs.select("text").mapInArrow(distinct, "text string").distinct(), "vocabulary")
-    return (
-        vocabulary.mapInArrow(split, "word long, code long")
-        .join(saved(ratios, "run-ratios"), "code").groupBy("word").agg(F.sum("ratio").alias("value")).filter(F.abs("value") > MARGIN)
+    packed = docs.select("text", F.col("doc_id").cast("long")).mapInArrow(
+        pack, "doc_ids array<long>, n_words array<int>, vocabulary string, steps array<int>"
     )
+    return packed.withColumn("slice", F.monotonically_increasing_id())
 
 
-def _sieve(words: DataFrame) -> np.ndarray:
-    """``SIEVE`` bits, of which each word's is set."""
-    bit = F.col("word").bitwiseAND(SIEVE - 1)
-    rows = words.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(word & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(SIEVE // 64, np.int64)
-    bits[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return bits.view(np.uint64)
+def _spelled(vocabulary: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of a slice's distinct words, and where each word's begin."""
+    data = np.frombuffer(vocabulary.as_buffer(), np.uint8)
+    words = text.words(data, np.array([0, len(data)]), text.NOT_ALNUM)
+    return _codes(words, np.arange(len(words.start)))
 
 
-def compared(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words`` and ``ratio``, the log-likelihood ratio of its
-    words divided by their number. Words whose own ratio is within ``MARGIN`` count as 0: in a
-    long text, chance differences of ordinary words would outweigh a few clear ones.
+def asked(slices: DataFrame) -> DataFrame:
+    """The distinct runs (``code``) in the words of each ``slice``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, vocabulary in zip(batch.column(0), batch.column(1)):
+                codes = np.unique(_spelled(vocabulary)[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), key.as_py())), pa.array(codes)], ["slice", "code"])
 
-    Each distinct word is scored once. The sieve only spares the join words that surely count as 0.
+    return slices.select("slice", "vocabulary").mapInArrow(spell, "slice long, code long")
+
+
+def compared(slices: DataFrame, runs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Per document of ``slices``: ``doc_id``, ``n_words`` and the log-likelihood ratio of its words
+    divided by their number, in three parts that add up to it.
+
+    ``clear`` comes from words whose counted runs add up to more than ``CLEAR`` either way, ``faint`` from
+    the counted runs of all other words, and ``backed_off`` from runs too rare to count. ``runs``
+    holds the runs that each slice asks for; a slice gets each one's ratio once.
     """
-    clear = saved(clear_words(docs, ratios), "clear-words")
-    shared = docs.sparkSession.sparkContext.broadcast(_sieve(clear))
+    answers = runs.join(ratios, "code").groupBy("slice").agg(F.collect_list(F.struct("code", "counted", "backed_off")).alias("answers"))
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, data, offsets in text.slices(batch.column(1)):
-                words = text.words(text.LOWER[data], offsets, text.NOT_ALNUM)
-                hashes = text.hashes(words)
-                bit = hashes & np.uint64(SIEVE - 1)
-                stays = np.flatnonzero((bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(stays, words.first), pa.int32()), pa.array(hashes[stays].view(np.int64))
-                )
+            for row in range(len(batch)):
+                ids, n_words, vocabulary, steps, known = (column[row] for column in batch.columns)
+                n_words, which = n_words.values.to_numpy(), np.cumsum(steps.values.to_numpy())
+                codes, first = _spelled(vocabulary)
+                sums = np.zeros((2, len(first)))
+                if known.is_valid and len(first):
+                    code, *values = (x.to_numpy() for x in known.values.flatten())
+                    order = np.argsort(code)
+                    place = order[np.minimum(np.searchsorted(code, codes, sorter=order), len(code) - 1)]
+                    found = code[place] == codes
+                    sums = np.stack([np.add.reduceat(np.where(found, x[place], 0.0), first) for x in values])
+                clear = np.abs(sums[0]) > CLEAR
+                doc = np.repeat(np.arange(len(n_words)), n_words)
+                parts = (np.where(clear, sums[0], 0), np.where(clear, 0, sums[0]), sums[1])
+                means = [np.bincount(doc, x[which], len(n_words)) / np.maximum(n_words, 1) for x in parts]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array(np.diff(words.first)), lists], ["doc_id", "n_words", "words"]
+                    [ids.values, pa.array(n_words), *map(pa.array, means)], ["doc_id", "n_words", "clear", "faint", "backed_off"]
                 )
 
-    sifted = docs.select("doc_id", "text").mapInArrow(sift, "doc_id long, n_words long, words array<long>")
-    rows = saved(sifted.withColumn("row", F.monotonically_increasing_id()), "sifted-words")
-    sums = rows.select("row", F.explode("words").alias("word")).join(clear, "word").groupBy("row").agg(F.sum("value").alias("total"))
-    return rows.join(sums, "row", "left").select(
-        "doc_id", "n_words", (F.coalesce("total", F.lit(0.0)) / F.greatest("n_words", F.lit(1))).alias("ratio")
+    return slices.join(saved(answers, "run-ratios"), "slice", "left").select("doc_ids", "n_words", "vocabulary", "steps", "answers").mapInArrow(
+        add, "doc_id long, n_words int, clear double, faint double, backed_off double"
     )
 
 
@@ -217,10 +240,13 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # labels grow with the documents, so the plan is the same for any size: both sides are dealt out by id
     labelled = docs.select("doc_id", "text").join(taught.hint("merge"), "doc_id")
     runs = saved(run_counts(labelled.filter(~calibrates)), "run-counts")
-    scored = saved(compared(docs.select("doc_id", "text"), log_ratios(runs)), "likelihoods")
+    slices = saved(sliced(docs), "sliced-words")
+    wanted = saved(asked(slices), "asked-runs")
+    ratios = saved(log_ratios(wanted.select("code").distinct(), runs), "ratios")
+    scored = saved(compared(slices, wanted, ratios), "likelihoods")
     # the fewer the words, the less their mean says
-    features = VectorAssembler(inputCols=["ratio", "strength"], outputCol="features")
-    strength = F.col("ratio") * F.sqrt("n_words")
+    features = VectorAssembler(inputCols=["clear", "strength", "faint", "backed_off"], outputCol="features")
+    strength = F.col("clear") * F.sqrt("n_words")
     seen = scored.withColumn("strength", strength)
     rows = features.transform(seen.join(taught.filter(calibrates), "doc_id"))
     held_out = F.coalesce(remainder == 1, F.lit(False)).alias("held_out")
