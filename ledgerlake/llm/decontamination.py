@@ -2,7 +2,7 @@
 
 The automaton holds every run of words of every item. Reading a document word by word, it always
 knows the longest run that ends at the current word and occurs in an item, and so which items'
-windows end there. A large benchmark is dealt over several automata.
+windows end there. The benchmark is dealt over automata of bounded size, which read the documents in turn.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ WINDOW = 13
 WORD, SEPARATORS = (rf"[{sign}\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]" for sign in ("^", ""))
 MOST_WORDS = 500_000  # of one automaton, which a task holds in memory
 Item = tuple[str, np.ndarray]  # an id and hashes of words
-SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+SPANS = "array<struct<start:int,end:int>>"
+ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class Automaton:
@@ -147,40 +148,30 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Dat
     ``items`` (the ids whose windows occur, as sorted strings). Null and empty texts have no
     words; items without id or words are ignored.
     """
-    parts = _parts(benchmark, window)
-    packed = docs.select(F.struct("*").alias("doc"))
-    if len(parts) == 1:
-        return _searched(packed, parts[0], window)
-    # each part is searched for in tasks of its own, so that none holds two automata
-    rows = saved(packed.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    texts = rows.select(F.struct("row", "doc.text").alias("doc"))
-    found = _searched(texts, parts[0], window)
-    for part in parts[1:]:
-        found = found.union(_searched(texts, part, window).filter(F.size("items") > 0))
-    merged = F.udf(_merged, "array<struct<start:int,end:int>>")
-    together = found.groupBy(F.col("doc.row").alias("row")).agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    return rows.join(together, "row").select("doc", "n_words", merged("spans").alias("spans"), "items")
+    none = {"n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPANS), "items": F.array().cast("array<string>")}
+    found = docs.select(F.struct("*").alias("doc")).withColumns(none)
+    for turn, part in enumerate(_parts(benchmark, window)):
+        # stored between two turns, so that no executor holds two automata at a time
+        found = _searched(saved(found, "searched-documents") if turn else found, part, window)
+    return found
 
 
-def _searched(packed: DataFrame, items: list[Item], window: int) -> DataFrame:
-    """``packed`` with what one automaton of ``items`` finds in ``doc.text``."""
+def _searched(found: DataFrame, items: list[Item], window: int) -> DataFrame:
+    """``found`` with what one automaton of ``items`` finds in ``doc.text`` added to its columns."""
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *[x for _, x in items]]))
     numbered = [(item, np.searchsorted(vocabulary, x).tolist()) for item, x in items]
     shortest = min([window, *[len(x) for _, x in items]])
-    shared = packed.sparkSession.sparkContext.broadcast((vocabulary, numbered))
+    shared = found.sparkSession.sparkContext.broadcast((vocabulary, numbered))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, numbered = shared.value
         automaton = Automaton(numbered, window)
         for batch in batches:
-            n_words, spans, found = [], [], []
-            for _, _, words, hashes in _normalised(batch.column(0).field("text")):
+            n_words: list[np.ndarray] = []
+            where = [[(x["start"], x["end"]) for x in spans] for spans in batch.column(2).to_pylist()]
+            which = [set(x) for x in batch.column(3).to_pylist()]
+            for first, _, words, hashes in _normalised(batch.column(0).field("text")):
                 n_words.append(np.diff(words.first))
-                where = [[] for _ in n_words[-1]]
-                which: list[set[str]] = [set() for _ in where]
                 if len(vocabulary) and len(hashes):
                     ids = np.searchsorted(vocabulary, hashes)
                     known = vocabulary[np.minimum(ids, len(vocabulary) - 1)] == hashes
@@ -194,24 +185,18 @@ def _searched(packed: DataFrame, items: list[Item], window: int) -> DataFrame:
                         doc = int(np.searchsorted(words.first, a, "right")) - 1
                         shift = int(a - words.first[doc])
                         for start, end, hit in automaton.occurrences(ids[a:b].tolist()):
-                            where[doc].append((start + shift, end + shift))
-                            which[doc] |= hit
-                spans += [[{"start": a, "end": b} for a, b in _merged(x)] for x in where]
-                found += [sorted(x) for x in which]
+                            where[first + doc].append((start + shift, end + shift))
+                            which[first + doc] |= hit
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(np.concatenate([np.empty(0, np.int64), *n_words]), pa.int64()),
-                    pa.array(spans, SPANS), pa.array(found, pa.list_(pa.string())),
+                    pa.array([[{"start": a, "end": b} for a, b in _merged(x)] for x in where], ARROW_SPANS),
+                    pa.array([sorted(x) for x in which], pa.list_(pa.string())),
                 ],
                 ["doc", "n_words", "spans", "items"],
             )
 
-    schema = packed.withColumns({
-        "n_words": F.lit(0).cast("long"),
-        "spans": F.lit(None).cast("array<struct<start:int,end:int>>"),
-        "items": F.lit(None).cast("array<string>"),
-    }).schema
-    return packed.mapInArrow(search, schema)
+    return found.mapInArrow(search, found.schema)
 
 
 def n_hit() -> Column:
