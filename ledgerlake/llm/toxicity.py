@@ -28,6 +28,7 @@ DISCOUNT = 0.75
 CLASS_DISCOUNT = 2
 STRENGTH = 20
 CLEAR = 4.0  # words with a larger log ratio are evidence of their own for the calibration
+SLICE_BYTES = 4_000_000  # of texts whose words are looked up together
 CALIBRATION = 4  # one in so many training texts fits the probability instead of the counts
 END = 0x20
 
@@ -50,10 +51,10 @@ def _codes(words: text.Words, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return code, first[:-1]
 
 
-def _vocabulary(column: pa.Array) -> Iterator[tuple[int, text.Words, np.ndarray, np.ndarray]]:
+def _vocabulary(column: pa.Array, limit: int = text.SLICE_BYTES) -> Iterator[tuple[int, text.Words, np.ndarray, np.ndarray]]:
     """Per slice of texts: its length, its words, one place of each distinct word, and which of
     those each word is."""
-    for start, end, data, offsets in text.slices(column):
+    for start, end, data, offsets in text.slices(column, limit):
         words = text.words(text.LOWER[data], offsets, text.NOT_ALNUM)
         _, pick, which = np.unique(text.hashes(words), return_index=True, return_inverse=True)
         yield end - start, words, pick, which
@@ -143,30 +144,31 @@ def log_ratios(codes: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def sliced(docs: DataFrame) -> DataFrame:
-    """The documents' words, many documents to a row: their ids, how many words each has, the
-    distinct words, and which of those each document has. The latter ascend within a document and are
-    given as differences, which take little space."""
+    """The documents' words, many documents to a row: their ids, how many distinct words each has,
+    the distinct words of all, and which of those each document has. The latter ascend within a
+    document; their differences are stored, compressed, since every later step would carry them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for n, words, pick, which in _vocabulary(batch.column(0)):
+            for n, words, pick, which in _vocabulary(batch.column(0), SLICE_BYTES):
                 doc = np.repeat(np.arange(n), np.diff(words.first))
-                which = which[np.lexsort((which, doc))]
+                doc, which = np.divmod(np.unique(doc * len(pick) + which), max(len(pick), 1))
+                steps = np.diff(which, prepend=0).astype(np.int32)
                 data, ends = text.joined(words._replace(start=words.start[pick], end=words.end[pick]))
                 one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        one(batch.column(1).slice(at, n)), one(pa.array(np.diff(words.first), pa.int32())),
+                        one(batch.column(1).slice(at, n)), one(pa.array(np.bincount(doc, minlength=n), pa.int32())),
                         pa.StringArray.from_buffers(1, pa.py_buffer(ends[[0, -1]].astype(np.int32)), pa.py_buffer(data)),
-                        one(pa.array(np.diff(which, prepend=0), pa.int32())),
+                        pa.array([pa.compress(steps.tobytes(), "zstd", asbytes=True)]),
                     ],
                     ["doc_ids", "n_words", "vocabulary", "steps"],
                 )
                 at += n
 
     packed = docs.select("text", F.col("doc_id").cast("long")).mapInArrow(
-        pack, "doc_ids array<long>, n_words array<int>, vocabulary string, steps array<int>"
+        pack, "doc_ids array<long>, n_words array<int>, vocabulary string, steps binary"
     )
     return packed.withColumn("slice", F.monotonically_increasing_id())
 
@@ -191,28 +193,31 @@ def asked(slices: DataFrame) -> DataFrame:
 
 
 def compared(slices: DataFrame, runs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Per document of ``slices``: ``doc_id``, ``n_words`` and the log-likelihood ratio of its words
-    divided by their number, in three parts that add up to it.
+    """Per document of ``slices``: ``doc_id``, ``n_words`` (distinct ones) and the log-likelihood
+    ratio of these words divided by their number, in three parts that add up to it.
 
     ``clear`` comes from words whose counted runs add up to more than ``CLEAR`` either way, ``faint`` from
     the counted runs of all other words, and ``backed_off`` from runs too rare to count. ``runs``
     holds the runs that each slice asks for; a slice gets each one's ratio once.
     """
-    answers = runs.join(ratios, "code").groupBy("slice").agg(F.collect_list(F.struct("code", "counted", "backed_off")).alias("answers"))
+    # lists of one aggregation keep the same order, and take less room than one list of structs
+    values = ["code", "counted", "backed_off"]
+    answers = runs.join(ratios, "code").groupBy("slice").agg(*[F.collect_list(c).alias(c) for c in values])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                ids, n_words, vocabulary, steps, known = (column[row] for column in batch.columns)
-                n_words, which = n_words.values.to_numpy(), np.cumsum(steps.values.to_numpy())
+                ids, n_words, vocabulary, steps, *known = (column[row] for column in batch.columns)
+                n_words = n_words.values.to_numpy()
+                which = np.cumsum(np.frombuffer(pa.decompress(steps.as_py(), 4 * int(n_words.sum()), "zstd"), np.int32))
                 codes, first = _spelled(vocabulary)
                 sums = np.zeros((2, len(first)))
-                if known.is_valid and len(first):
-                    code, *values = (x.to_numpy() for x in known.values.flatten())
+                if known[0].is_valid and len(first):
+                    code, *ratio = (x.values.to_numpy() for x in known)
                     order = np.argsort(code)
                     place = order[np.minimum(np.searchsorted(code, codes, sorter=order), len(code) - 1)]
                     found = code[place] == codes
-                    sums = np.stack([np.add.reduceat(np.where(found, x[place], 0.0), first) for x in values])
+                    sums = np.stack([np.add.reduceat(np.where(found, x[place], 0.0), first) for x in ratio])
                 clear = np.abs(sums[0]) > CLEAR
                 doc = np.repeat(np.arange(len(n_words)), n_words)
                 parts = (np.where(clear, sums[0], 0), np.where(clear, 0, sums[0]), sums[1])
@@ -221,7 +226,7 @@ def compared(slices: DataFrame, runs: DataFrame, ratios: DataFrame) -> DataFrame
                     [ids.values, pa.array(n_words), *map(pa.array, means)], ["doc_id", "n_words", "clear", "faint", "backed_off"]
                 )
 
-    return slices.join(saved(answers, "run-ratios"), "slice", "left").select("doc_ids", "n_words", "vocabulary", "steps", "answers").mapInArrow(
+    return slices.join(saved(answers, "run-ratios"), "slice", "left").select("doc_ids", "n_words", "vocabulary", "steps", *values).mapInArrow(
         add, "doc_id long, n_words int, clear double, faint double, backed_off double"
     )
 
@@ -241,7 +246,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(taught.hint("merge"), "doc_id")
     runs = saved(run_counts(labelled.filter(~calibrates)), "run-counts")
     slices = saved(sliced(docs), "sliced-words")
-    wanted = saved(asked(slices), "asked-runs")
+    wanted = asked(slices)
     ratios = saved(log_ratios(wanted.select("code").distinct(), runs), "ratios")
     scored = saved(compared(slices, wanted, ratios), "likelihoods")
     # the fewer the words, the less their mean says
