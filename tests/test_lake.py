@@ -111,3 +111,16 @@ def test_publishing_removes_partitions_that_the_source_lacks(spark, small, scrat
     rows.filter("file_year = 2012").write.partitionBy("file_year").parquet(f"{base}/to/itr_bpa")
     rows.filter("file_year = 2015").write.partitionBy("file_year").parquet(f"{base}/from/itr_bpa")
     assert {r.file_year for r in lake.publish_layer(spark, f"{base}/from", f"{base}/to").collect()} == {2015}
+
+
+def test_latest_snapshot_shuffles_no_filing_row(spark):
+    rows = spark.createDataFrame([(2020, day, i) for day in ("2021-01-01", "2021-02-01") for i in (1, 1, 2)], "file_year int, extracted_on string, n int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to broadcast
+    try:
+        latest = lake.read_latest_snapshot(rows)
+        plan = latest._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(tuple, latest.collect())) == [(2020, "2021-02-01", n) for n in (1, 1, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
