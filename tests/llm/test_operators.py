@@ -164,6 +164,23 @@ def test_neighbours_match_brute_force(spark):
         assert found.score.tolist() == [s for s, _ in best]
 
 
+def test_far_vectors_change_no_neighbours(spark):
+    x = np.random.default_rng(2).normal(size=(300, 64)).astype(np.float32)
+    near = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    far = spark.range(1000, 7000).select(F.col("id").alias("vec_id"), F.array(*[F.randn(i) * 1e6 for i in range(64)]).alias("embedding"))
+    found = lambda vectors: neighbours.nearest(vectors, near).orderBy("query_id", "rank").collect()
+    alone = found(near)
+    assert len(alone) == 3000
+    assert found(near.unionByName(far.withColumn("embedding", F.col("embedding").cast("array<float>")))) == alone
+
+
+def test_few_vectors_are_all_found(spark):
+    x = np.vstack([np.eye(64), -np.eye(64)])[[0, 64, 3, 70]]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors).groupBy("query_id").count()
+    assert sorted(map(tuple, found.collect())) == [(i, 3) for i in range(4)]
+
+
 def test_one_more_shard_takes_only_into_itself(texts, odd_texts):
     got = sharding.sharded(texts([*odd_texts, *[(i, "x") for i in range(1000, 1400)]]), shards=5).toPandas()
     assert ((got.grown_shard == got.shard) | (got.grown_shard == 5)).all()
