@@ -35,15 +35,11 @@ def null_counts(raw: DataFrame) -> DataFrame:
 def duplicate_row_report(raw: DataFrame) -> DataFrame:
     """Rows, distinct rows (null equal to null) and exact repeats per file year and extraction.
 
-    Rows are first counted by their hash, so only those whose hash repeats are shuffled whole
-    and compared in full.
+    Rows are told apart by the SHA-256 of all their values, so that no row is shuffled whole.
     """
     group = ["file_year", "extracted_on"]
-    hashed = raw.withColumn("row_hash", F.xxhash64(*raw.columns))
-    per_hash = hashed.groupBy(*group, "row_hash").agg(F.count("*").alias("n"))
-    repeated = hashed.join(per_hash.filter("n > 1"), [*group, "row_hash"], "left_semi")
-    per_row = repeated.groupBy(*raw.columns).agg(F.count("*").alias("n")).select(*group, "n")
-    return per_hash.filter("n = 1").select(*group, "n").union(per_row).groupBy("file_year", "extracted_on").agg(
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("digest")
+    return raw.groupBy(*group, digest).agg(F.count("*").alias("n")).groupBy(*group).agg(
         F.sum("n").alias("rows"),
         F.count("*").alias("distinct_rows"),
         (F.sum("n") - F.count("*")).alias("repeated"),

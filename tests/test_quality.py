@@ -124,3 +124,11 @@ def test_validation_without_failing_lines_returns_no_rows(spark, small, scratch)
     valid = raw.join(quality.failing_lines(raw).select("CNPJ_CIA").distinct(), "CNPJ_CIA", "left_anti").select(*raw.columns)
     valid.write.parquet(f"{root}/itr_dre.parquet")
     assert jobs.validate_filings(spark, root).count() == 0
+
+
+def test_duplicate_rows_are_counted_without_shuffling_them_whole(spark):
+    rows = [(2020, "a", None), (2020, "a", None), (2020, None, "a"), (2020, "", "a"), (None, "a", "b")]
+    raw = spark.createDataFrame(rows, "file_year int, x string, y string").withColumn("extracted_on", F.lit(None).cast("date"))
+    report = quality.duplicate_row_report(raw)
+    assert sorted(map(tuple, report.drop("extracted_on").fillna(0).collect())) == [(0, 1, 1, 0), (2020, 4, 3, 1)]
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
