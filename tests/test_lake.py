@@ -124,3 +124,13 @@ def test_latest_snapshot_shuffles_no_filing_row(spark):
         assert sorted(map(tuple, latest.collect())) == [(2020, "2021-02-01", n) for n in (1, 1, 2)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_partitioned_writes_do_not_sort_their_rows(spark, scratch):
+    table = f"unsorted_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (x long, file_year int) USING parquet PARTITIONED BY (file_year) LOCATION '{scratch}/{table}'")
+    plan = lambda: spark.sql(f"EXPLAIN INSERT INTO {table} SELECT id, int(id % 3) FROM range(9)").head()[0]
+    assert "Sort [" in plan()
+    with lake.unsorted_writes(spark):
+        assert "Sort [" not in plan()
+    assert "Sort [" in plan()
