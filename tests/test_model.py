@@ -95,3 +95,7 @@ def test_date_split_for_forecast_features(spark, small):
 def test_forest_tasks_do_not_grow_with_the_rows(spark):
     rows = spark.range(300_000).selectExpr("string(id) AS id_cnpj", "current_date() AS dt_data", "1D AS label", "array(1D) AS features")
     assert model._dealt(rows).rdd.getNumPartitions() <= model.MOST_TASKS
+
+
+def test_forest_keeps_the_nodes_of_its_rows():
+    assert model.forest().getCacheNodeIds()
