@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,5 +99,19 @@ def test_forest_tasks_do_not_grow_with_the_rows(spark):
     assert model._dealt(rows).rdd.getNumPartitions() <= model.MOST_TASKS
 
 
+def test_several_models_are_fitted_at_once(spark):
+    together = Barrier(2)
+    assert model.side_by_side(spark, lambda n: together.wait(60) is not None and spark.range(n).count(), [3, 5]) == [3, 5]
+    assert model.side_by_side(spark, abs, []) == []
+
+
+def test_tuning_fits_each_pair_once_per_fold(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("string(id) AS id_cnpj", "DATE'2020-01-01' AS dt_data", "double(id) AS label", "array(double(id)) AS features")
+    fitted, fit = [], model.RandomForestRegressor.fit
+    monkeypatch.setattr(model.RandomForestRegressor, "fit", lambda self, train: fitted.append(1) or fit(self, train))
+    model.tune_profit_forest(rows, num_trees=1, folds=3)
+    assert len(fitted) == 6
+
+
 def test_forest_keeps_the_nodes_of_its_rows():
     assert model.forest().getCacheNodeIds()
