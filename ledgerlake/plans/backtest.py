@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.model import SEED, assemble_features, fit_forest, predict
+from ledgerlake.plans.model import SEED, assemble_features, fit_forest, predict, side_by_side
 
 FORECASTS = "id_cnpj string, dt_data date, test_year int, train_rows long, actual double, forecast double, naive double"
 
@@ -30,17 +30,17 @@ def yearly_forecasts(
     )
     rows = rows.withColumn("label", F.col("actual") - F.col("naive"))
     sizes = {r.test_year: r["count"] for r in rows.groupBy("test_year").count().collect()}
-    forecasts = [features.sparkSession.createDataFrame([], FORECASTS)]
-    for year in sorted(sizes)[1:]:
+
+    def tested(year: int) -> DataFrame:
         model = fit_forest(rows.filter(F.col("test_year") < year), max_depth, min_leaf, num_trees, seed)
         known = sum(n for earlier, n in sizes.items() if earlier < year)
-        forecasts.append(
-            predict(model, rows.filter(F.col("test_year") == year)).select(
-                "id_cnpj", "dt_data", "test_year", F.lit(known).cast("long").alias("train_rows"), "actual",
-                (F.col("naive") + F.col("prediction")).alias("forecast"), "naive",
-            )
+        return predict(model, rows.filter(F.col("test_year") == year)).select(
+            "id_cnpj", "dt_data", "test_year", F.lit(known).cast("long").alias("train_rows"), "actual",
+            (F.col("naive") + F.col("prediction")).alias("forecast"), "naive",
         )
-    return reduce(DataFrame.union, forecasts)
+
+    spark = features.sparkSession
+    return reduce(DataFrame.union, side_by_side(spark, tested, sorted(sizes)[1:]), spark.createDataFrame([], FORECASTS))
 
 
 def backtest_metrics(forecasts: DataFrame) -> DataFrame:
