@@ -30,3 +30,8 @@ def test_worked_example(spark):
         "VL_CONTA decimal(29,10), ESCALA_MOEDA string",
     )
     assert [tuple(r)[3:] for r in restated_comparatives(raw).collect()] == [("amt_net_profit", 100, 80)]
+
+
+def test_latest_versions_are_looked_up_without_sorting_lines(spark, small):
+    plan = jobs.restated_comparatives(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
