@@ -162,7 +162,8 @@ def diff_versions(values: DataFrame) -> DataFrame:
     the old side of the pair (next of v, v); one join with the versions' neighbours and an
     explode place both. Two line value sets are equal exactly when both sides have as many
     values as they share, so the comparison is three hash aggregates on fixed-width counts:
-    no collected sets, no sort-based aggregation, no null-safe full outer join.
+    no collected sets, no sort-based aggregation, no null-safe full outer join. The join looks
+    values up in a hash table of the far fewer versions, so it sorts no values either.
     """
     neighbours = version_neighbours(values)
     roles = F.filter(
@@ -178,7 +179,7 @@ def diff_versions(values: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    placed = values.join(neighbours, ["CNPJ_CIA", "DT_REFER", "VERSAO"]).select(
+    placed = values.join(neighbours.hint("shuffle_hash"), ["CNPJ_CIA", "DT_REFER", "VERSAO"]).select(
         "CNPJ_CIA", "DT_REFER", *LINE_ID, *VALUE, F.explode(roles).alias("role")
     )
     keys = ["CNPJ_CIA", "DT_REFER", "version", "prev_version"]
@@ -224,11 +225,12 @@ def version_diff(rows: DataFrame) -> DataFrame:
 def restatement_audit(raw: DataFrame) -> DataFrame:
     """For every restated filing in each year's latest extraction: lines changed, added and
     removed against the previous version (identical rows counted once). Filings with one version
-    only, most of them, are left out before any line is shuffled."""
+    only, most of them, are left out first, by a lookup that sorts no lines."""
     latest = read_latest_snapshot(raw)
     filing = ["CNPJ_CIA", "DT_REFER"]
     versions = latest.groupBy(*filing).agg(F.min("VERSAO").alias("lowest"), F.max("VERSAO").alias("highest"))
-    return version_diff(latest.join(versions.filter("lowest < highest"), filing, "left_semi"))
+    restated = versions.filter("lowest < highest").hint("shuffle_hash")
+    return version_diff(latest.join(restated, filing, "left_semi"))
 
 
 def late_filings(raw: DataFrame) -> DataFrame:

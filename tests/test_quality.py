@@ -132,3 +132,13 @@ def test_duplicate_rows_are_counted_without_shuffling_them_whole(spark):
     report = quality.duplicate_row_report(raw)
     assert sorted(map(tuple, report.drop("extracted_on").fillna(0).collect())) == [(0, 1, 1, 0), (2020, 4, 3, 1)]
     assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_restatement_audit_sorts_no_lines_to_join_them(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = jobs.restatement_audit(spark, small)._jdf.queryExecution().sparkPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
